@@ -65,6 +65,6 @@ hol AS (SELECT DISTINCT calendar_code, holiday_date FROM holiday_dates)
 """
 
 
-def with_panel(select: str) -> str:
+def with_panel(select: str, recursive: bool = False) -> str:
     """A full statement: the shared panel expressions, then ``select``."""
-    return "WITH " + PANEL_CTES + "\n" + select
+    return ("WITH RECURSIVE " if recursive else "WITH ") + PANEL_CTES + "\n" + select
