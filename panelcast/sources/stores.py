@@ -77,3 +77,73 @@ def write_monthly_panel(monthly: DataFrame, path: str) -> None:
 
 def read_monthly_panel(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MONTHLY_PANEL).parquet(path).select("node_id", "ds", "y", "n_days", "split")
+
+FORECASTS = T.StructType(
+    [
+        T.StructField("node_id", T.LongType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("issued_on", T.DateType()),
+        T.StructField("ds", T.DateType()),
+        T.StructField("yhat", T.DoubleType()),
+        T.StructField("family", T.StringType()),
+        T.StructField("frequency", T.StringType()),
+        T.StructField("split", T.StringType()),
+    ]
+)
+
+METRICS = T.StructType(
+    [
+        T.StructField("model", T.StringType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("mae", T.DoubleType()),
+        T.StructField("rmse", T.DoubleType()),
+        T.StructField("mape", T.DoubleType()),
+        T.StructField("wape", T.DoubleType()),
+        T.StructField("family", T.StringType()),
+        T.StructField("frequency", T.StringType()),
+        T.StructField("split", T.StringType()),
+    ]
+)
+
+FORECAST_PARTITIONS = ["family", "frequency", "split"]
+
+
+def write_forecasts(forecasts: DataFrame, path: str) -> None:
+    """Store forecasts without actuals, replacing only the family/frequency/split partitions written."""
+    (
+        forecasts.select(*[f.name for f in FORECASTS.fields])
+        .repartition(*FORECAST_PARTITIONS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*FORECAST_PARTITIONS)
+        .parquet(path)
+    )
+
+
+def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(FORECASTS).parquet(path)
+
+
+def write_metrics(metrics: DataFrame, path: str) -> None:
+    """Store a metrics table partitioned by family, frequency and split."""
+    (
+        metrics.select(*[f.name for f in METRICS.fields])
+        .repartition(*FORECAST_PARTITIONS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*FORECAST_PARTITIONS)
+        .parquet(path)
+    )
+
+
+def read_metrics(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(METRICS).parquet(path)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """A delimited text export with a header line."""
+    df.write.mode("errorifexists").option("header", True).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
