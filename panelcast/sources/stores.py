@@ -147,3 +147,63 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+
+SPLIT_ROWS = T.StructType(
+    [
+        T.StructField("node_id", T.LongType()),
+        T.StructField("ds", T.DateType()),
+        T.StructField("y", T.DoubleType()),
+        T.StructField("frequency", T.StringType()),
+        T.StructField("split", T.StringType()),
+    ]
+)
+SPLIT_NAMES = ("train", "val", "test")
+
+
+def write_splits(spark: SparkSession, rows: DataFrame, path: str, frequencies=("D", "MS")) -> None:
+    """Store ``frequency, split, node_id, ds, y`` partitioned by frequency and split.
+
+    Every split of every frequency is given a schema-only file as well, so a split
+    with no rows still exists and reads back empty with the full schema.
+    """
+    data_cols = ["node_id", "ds", "y"]
+    rows.select(*data_cols, "frequency", "split").repartition("frequency", "split").write.mode(
+        "errorifexists"
+    ).partitionBy("frequency", "split").parquet(path)
+    empty = spark.createDataFrame([], T.StructType([f for f in SPLIT_ROWS.fields if f.name in data_cols]))
+    for freq in frequencies:
+        for split in SPLIT_NAMES:
+            empty.coalesce(1).write.mode("append").parquet(f"{path}/frequency={freq}/split={split}")
+
+
+def read_splits(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SPLIT_ROWS).parquet(path)
+
+
+STANDING = T.StructType(
+    [
+        T.StructField("node_id", T.LongType()),
+        T.StructField("ds", T.DateType()),
+        T.StructField("y", T.DoubleType()),
+        T.StructField("published_at", T.TimestampNTZType()),
+        T.StructField("first_published_at", T.TimestampNTZType()),
+        T.StructField("n_updates", T.IntegerType()),
+        T.StructField("month", T.DateType()),
+    ]
+)
+
+
+def read_standing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STANDING).parquet(path)
+
+
+def overwrite_standing_months(rows: DataFrame, path: str) -> None:
+    """Replace the month partitions present in ``rows``; other months stay as they are."""
+    (
+        rows.withColumn("month", F.trunc("ds", "month"))
+        .repartition("month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month")
+        .parquet(path)
+    )
