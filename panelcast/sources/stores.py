@@ -207,3 +207,31 @@ def overwrite_standing_months(rows: DataFrame, path: str) -> None:
         .partitionBy("month")
         .parquet(path)
     )
+
+MODEL_FORECASTS = T.StructType(
+    [
+        T.StructField("node_id", T.LongType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("step", T.IntegerType()),
+        T.StructField("ds", T.DateType()),
+        T.StructField("yhat", T.DoubleType()),
+        T.StructField("family", T.StringType()),
+        T.StructField("frequency", T.StringType()),
+        T.StructField("split", T.StringType()),
+    ]
+)
+
+
+def write_model_forecasts(forecasts: DataFrame, path: str) -> None:
+    """Store forecasts without actuals, partitioned by family, frequency and split."""
+    (
+        forecasts.select(*MODEL_FORECASTS.fieldNames())
+        .repartition(*FORECAST_PARTITIONS)
+        .write.mode("errorifexists")
+        .partitionBy(*FORECAST_PARTITIONS)
+        .parquet(path)
+    )
+
+
+def read_model_forecasts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(MODEL_FORECASTS).parquet(path)
