@@ -102,3 +102,18 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the study from ``data_dir`` with its explicit schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def load_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a delimited-text export of one table (header line, same columns) with its explicit schema.
+
+    Dates and timestamps are parsed strictly; the raw price feed keeps its delivery day
+    as text, which ``parse_price_rows`` validates.
+    """
+    return (
+        spark.read.schema(SCHEMAS[name])
+        .option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("dateFormat", "yyyy-MM-dd")
+        .csv(path)
+    )
