@@ -12,17 +12,25 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import calendars, panel, spine
+from panelcast.runs import ensure_checkpoint_dir
 from panelcast.settings import STUDY, SplitCalendar
 from panelcast.sources import tables
 
 
 class Study:
-    """Lazy inputs over one folder of tables."""
+    """Lazy inputs over one folder of tables.
 
-    def __init__(self, spark: SparkSession, data_dir: str, calendar: SplitCalendar = STUDY):
+    With ``keep=True`` the clean daily panel is checkpointed to the shared checkpoint
+    folder the first time it is needed, so jobs that read it many times (model families,
+    the window model's several passes) deduplicate the raw feed once and start every
+    later plan from the stored panel instead of the raw files.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, calendar: SplitCalendar = STUDY, keep: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.calendar = calendar
+        self.keep = keep
 
     def table(self, name: str) -> DataFrame:
         return tables.load(self.spark, self.data_dir, name)
@@ -33,7 +41,11 @@ class Study:
 
     @cached_property
     def daily_panel(self) -> DataFrame:
-        return panel.daily_panel(self.parsed_prices)
+        built = panel.daily_panel(self.parsed_prices)
+        if self.keep:
+            ensure_checkpoint_dir(self.spark)
+            built = built.checkpoint()
+        return built
 
     @cached_property
     def monthly_panel(self) -> DataFrame:

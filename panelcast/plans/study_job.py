@@ -20,7 +20,7 @@ def run_study(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     Returns the validation leaderboard. Family forecasts are committed stages, so after
     a stop a rerun recomputes only what was never committed.
     """
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, keep=True)
     forecasts = family_jobs._union([
         family_jobs.baseline_family(study),
         family_jobs.stat_family(study),
