@@ -11,7 +11,7 @@ from panelcast.operators.features import autocorrelation as acf_table
 from panelcast.operators.features import lag, rolling_mean, rolling_std, zero_if_null
 from panelcast.plans.oracle_sql import with_panel
 from panelcast.plans.study import Study
-from panelcast.settings import STUDY
+from panelcast.settings import DAILY, STUDY, Frequency
 
 DAILY_LAGS = (1, 2, 3, 7, 14, 28)
 
@@ -66,9 +66,14 @@ def rolling_std_features(spark: SparkSession, data_dir: str) -> DataFrame:
 ROLLING_STD_SQL = with_panel(f"SELECT node_id, ds, {_sql_std(3, 1)} FROM spine")
 
 
-def regression_rows(study: Study, cutoff=STUDY.val_cutoff) -> DataFrame:
-    """Complete daily feature rows for the lag regression models, history up to ``cutoff``."""
-    hist = study.daily_spine.filter(F.col("ds") <= F.lit(cutoff))
+def regression_rows(study: Study, cutoff=STUDY.val_cutoff, freq: Frequency = DAILY) -> DataFrame:
+    """Complete feature rows for the lag regression models, history up to ``cutoff``.
+
+    The monthly grain keeps the daily settings (lags of 1, 7 and 28 periods), with the
+    weekday of the month's first day, and the month's holiday count in ``is_holiday``.
+    """
+    spine = study.daily_spine if freq.code == "D" else study.monthly_spine
+    hist = spine.filter(F.col("ds") <= F.lit(cutoff))
     feats = hist.select(
         "node_id",
         "ds",
@@ -81,8 +86,15 @@ def regression_rows(study: Study, cutoff=STUDY.val_cutoff) -> DataFrame:
         rolling_mean("y_filled", 14, 28),
         *calendar_columns(F.col("ds"))[:3],
     )
-    flagged = calendars.holiday_flag(feats, study.node_calendars, study.holidays)
-    return flagged.dropna()
+    return holiday_feature(study, feats, freq).dropna()
+
+
+def holiday_feature(study: Study, rows: DataFrame, freq: Frequency) -> DataFrame:
+    """``is_holiday``: the day's flag for daily rows, the month's holiday count for monthly rows."""
+    if freq.code == "D":
+        return calendars.holiday_flag(rows, study.node_calendars, study.holidays)
+    counted = calendars.holiday_count(rows, study.node_calendars, study.holidays)
+    return counted.withColumnRenamed("count_holiday", "is_holiday")
 
 
 REGRESSION_COLUMNS = (
