@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -68,44 +69,77 @@ STAGE_REUSE_SQL = with_panel("SELECT node_id, ds, y, n_days, split FROM monthly"
 
 
 PROGRESS = T.StructType(
-    [T.StructField("chunk", T.IntegerType()), T.StructField("committed_at", T.TimestampNTZType())]
+    [
+        T.StructField("chunk", T.IntegerType()),
+        T.StructField("version_path", T.StringType()),
+        T.StructField("quarantine_path", T.StringType()),
+        T.StructField("committed_at", T.TimestampNTZType()),
+    ]
 )
 
 
+def _committed(spark: SparkSession, log: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(PROGRESS).json(log)
+    except AnalysisException:
+        return None
+
+
+def read_standing_table(spark: SparkSession, root: str, months: list | None = None) -> DataFrame:
+    """The standing table: for each month, its rows in the latest committed version.
+
+    Every committed version holds complete months, so the newest version of a month is
+    the whole truth for it; versions that were written but never committed are not read.
+    """
+    log = _committed(spark, f"{root}/_progress")
+    if log is None:
+        return spark.createDataFrame([], stores.STANDING).withColumn("version", F.lit(0))
+    paths = [r.version_path for r in log.select("version_path").distinct().collect()]
+    schema = T.StructType(stores.STANDING.fields + [T.StructField("chunk", T.IntegerType())])
+    versions = spark.read.schema(schema).option("basePath", f"{root}/versions").parquet(*paths)
+    versions = versions.withColumnRenamed("chunk", "version")
+    if months is not None:
+        versions = versions.filter(F.col("month").isin(months))
+    newest = versions.groupBy("month").agg(F.max("version").alias("version"))
+    return versions.join(F.broadcast(newest), ["month", "version"], "left_semi")
+
+
 def upsert_prices(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Merge the raw feed into the standing table under ``root``, one publication year per commit.
 
-    Days are the merge batches; a year of them is committed together. The progress log
-    lists committed years, so a restarted run continues after the last one. Rows with
-    bad dates are quarantined per year.
+    Days are the merge batches; a year of them is committed together. A year is read
+    with a range filter on ``published_at`` that Parquet can prune by. Its merged months
+    go to a new version folder, and only after that write succeeds is the year recorded
+    in the progress log with its version and quarantine folders; a restarted run skips
+    the years in the log. Nothing already written is changed or removed.
     """
     ensure_checkpoint_dir(spark)
-    table, log, quarantine = f"{root}/table", f"{root}/_progress", f"{root}/quarantine"
-    parsed = panel.parse_price_rows(tables.load(spark, data_dir, "price_daily")).withColumn(
-        "chunk", F.year("published_at").cast("int")
-    )
-    try:
-        done = {r.chunk for r in spark.read.schema(PROGRESS).json(log).select("chunk").distinct().collect()}
-    except AnalysisException:
-        done = set()
-    chunks = sorted(r.chunk for r in parsed.select("chunk").distinct().collect())
-    for chunk in chunks:
-        if chunk in done:
+    log_path = f"{root}/_progress"
+    raw = tables.load(spark, data_dir, "price_daily")
+    log = _committed(spark, log_path)
+    done = set() if log is None else {r.chunk for r in log.select("chunk").distinct().collect()}
+    years = sorted(r.y for r in raw.select(F.year("published_at").alias("y")).distinct().collect())
+    for year in years:
+        if year in done:
             continue
-        part = parsed.filter(F.col("chunk") == chunk)
-        panel.quarantine_rows(part).write.mode("overwrite").parquet(f"{quarantine}/chunk={chunk}")
+        lo, hi = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
+        part = panel.parse_price_rows(
+            raw.filter((F.col("published_at") >= F.lit(lo)) & (F.col("published_at") < F.lit(hi)))
+        )
+        attempt = uuid.uuid4().hex
+        quarantine_path = f"{root}/quarantine/chunk={year}/{attempt}"
+        panel.quarantine_rows(part).write.mode("errorifexists").parquet(quarantine_path)
         incoming = upsert.batch_rows(part)
         months = [r.m for r in incoming.select(F.trunc("ds", "month").alias("m")).distinct().collect()]
-        try:
-            stored = stores.read_standing(spark, table).filter(F.col("month").isin(months))
-        except AnalysisException:
-            stored = spark.createDataFrame([], stores.STANDING)
-        merged = upsert.merge(stored.drop("month"), incoming)
-        untouched = stored.drop("month").join(merged.select("node_id", "ds"), ["node_id", "ds"], "left_anti")
+        stored = read_standing_table(spark, root, months).drop("month", "version")
+        merged = upsert.merge(stored, incoming)
+        untouched = stored.join(merged.select("node_id", "ds"), ["node_id", "ds"], "left_anti")
         result = untouched.unionByName(merged).checkpoint()
-        stores.overwrite_standing_months(result, table)
-        spark.createDataFrame([(chunk, dt.datetime.now())], PROGRESS).coalesce(1).write.mode("append").json(log)
-    return stores.read_standing(spark, table).select(*upsert.STANDING)
+        version_path = f"{root}/versions/chunk={year:05d}"
+        stores.write_standing_months(result, f"{version_path}")
+        record = [(year, version_path, quarantine_path, dt.datetime.now())]
+        spark.createDataFrame(record, PROGRESS).coalesce(1).write.mode("append").json(log_path)
+    return read_standing_table(spark, root).select(*upsert.STANDING)
 
 
 def upsert_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,13 +197,12 @@ def read_standing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STANDING).parquet(path)
 
 
-def overwrite_standing_months(rows: DataFrame, path: str) -> None:
-    """Replace the month partitions present in ``rows``; other months stay as they are."""
+def write_standing_months(rows: DataFrame, path: str) -> None:
+    """Write complete months of the standing table, partitioned by month, to a new folder."""
     (
         rows.withColumn("month", F.trunc("ds", "month"))
         .repartition("month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("errorifexists")
         .partitionBy("month")
         .parquet(path)
     )

@@ -74,3 +74,14 @@ def test_upsert_restart_skips_committed_years(spark, sf001):
     assert a.equals(b)
     years = spark.read.json(f"{root}/_progress").select("chunk").distinct().count()
     assert years == spark.read.json(f"{root}/_progress").count()
+
+
+def test_uncommitted_version_is_ignored(spark, sf001):
+    root = new_run_dir(spark, "standing-partial")
+    first = S.upsert_prices(spark, sf001, root).toPandas()
+    # A version folder written without a progress record, as a stopped run would leave it.
+    S.read_standing_table(spark, root).drop("version").limit(5).withColumn("y", F.lit(-999.0)).write.partitionBy(
+        "month").parquet(f"{root}/versions/chunk=99999")
+    again = S.read_standing_table(spark, root).select(*first.columns).toPandas()
+    key = ["node_id", "ds"]
+    assert first.sort_values(key).reset_index(drop=True).equals(again.sort_values(key).reset_index(drop=True))
