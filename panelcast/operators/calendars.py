@@ -58,7 +58,7 @@ def holiday_count(rows: DataFrame, node_cals: DataFrame, holidays: DataFrame) ->
     )
 
 
-# Public holidays of the Austrian calendar the study was first built for: fixed dates as
+# Public holidays of Austria, the rule set behind the default calendar: fixed dates as
 # (month, day, name), then days after Easter Sunday as (offset, name).
 FIXED_HOLIDAYS = (
     (1, 1, "New Year's Day"),

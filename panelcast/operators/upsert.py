@@ -47,10 +47,10 @@ def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     joined = per_batch.join(before, ["node_id", "ds"], "left")
     seq = Window.partitionBy("node_id", "ds").orderBy("batch")
     earlier = F.max("best").over(seq.rowsBetween(Window.unboundedPreceding, -1))
-    reference = F.when(F.col("kept").isNull(), earlier).when(earlier.isNull(), F.col("kept")).otherwise(
+    prior_best = F.when(F.col("kept").isNull(), earlier).when(earlier.isNull(), F.col("kept")).otherwise(
         F.greatest(F.col("kept"), earlier)
     )
-    flagged = joined.withColumn("_ref", reference).withColumn(
+    flagged = joined.withColumn("_ref", prior_best).withColumn(
         "_changed", (F.col("_ref").isNotNull() & (F.col("best") > F.col("_ref"))).cast("int")
     )
     merged = flagged.groupBy("node_id", "ds").agg(

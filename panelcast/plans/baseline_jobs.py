@@ -45,7 +45,7 @@ def ses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily_model(spark, data_dir, "SES")
 
 
-# Reference statements for the daily baselines, history cut at 2024-12-31.
+# DuckDB restatements of the daily baselines, history cut at 2024-12-31.
 _BASELINE_CTES = """, hist AS (SELECT * FROM spine WHERE ds <= DATE '2024-12-31'),
 st AS (SELECT node_id, count(*) AS n, max(ds) AS last_ds, arg_min(y_filled, ds) AS y_first,
   arg_max(y_filled, ds) AS y_last, avg(y_filled) AS mean FROM hist GROUP BY 1),
