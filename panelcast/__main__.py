@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m panelcast JOB DATA_DIR OUTPUT
+    spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files panelcast.zip \
+        panelcast/__main__.py JOB DATA_DIR OUTPUT
     python -m panelcast --list
 
 The session is taken from ``spark-submit`` (or built locally); adaptive execution with
