@@ -19,6 +19,7 @@ from panelcast.plans import (
     baseline_jobs,
     family_jobs,
     feature_jobs,
+    market_jobs,
     ml_jobs,
     panel_jobs,
     profile_jobs,
@@ -31,7 +32,7 @@ from panelcast.plans import (
 )
 
 MODULES = (
-    panel_jobs, feature_jobs, baseline_jobs, stat_jobs, ml_jobs, window_jobs, family_jobs,
+    panel_jobs, feature_jobs, baseline_jobs, market_jobs, stat_jobs, ml_jobs, window_jobs, family_jobs,
     submitted_jobs, profile_jobs, storage_jobs, stream_jobs, study_job,
 )
 
