@@ -10,6 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
+def spread(df: DataFrame, *partition_cols: str) -> DataFrame:
+    """Range-partition rows by the output partition columns and the node before a partitioned write.
+
+    Hashing by the partition columns alone would send a whole month or split to one task.
+    Ranges over (partition columns, node) give each task a contiguous slice, so a large
+    month or split is spread over many tasks while each task writes into few folders.
+    """
+    return df.repartitionByRange(*partition_cols, "node_id")
+
 DAILY_PANEL = T.StructType(
     [
         T.StructField("node_id", T.LongType()),
@@ -50,8 +60,7 @@ MONTHLY_PANEL = T.StructType(
 def write_daily_panel(panel: DataFrame, path: str) -> None:
     """Store the daily panel partitioned by month, so date-range reads prune files."""
     (
-        panel.withColumn("month", F.trunc("ds", "month"))
-        .repartition("month")
+        spread(panel.withColumn("month", F.trunc("ds", "month")), "month")
         .write.mode("errorifexists")
         .partitionBy("month")
         .parquet(path)
@@ -72,7 +81,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def write_monthly_panel(monthly: DataFrame, path: str) -> None:
     """Store the monthly panel partitioned by split."""
-    monthly.repartition("split").write.mode("errorifexists").partitionBy("split").parquet(path)
+    spread(monthly, "split").write.mode("errorifexists").partitionBy("split").parquet(path)
 
 
 def read_monthly_panel(spark: SparkSession, path: str) -> DataFrame:
@@ -111,8 +120,7 @@ FORECAST_PARTITIONS = ["family", "frequency", "split"]
 def write_forecasts(forecasts: DataFrame, path: str) -> None:
     """Store forecasts without actuals, replacing only the family/frequency/split partitions written."""
     (
-        forecasts.select(*[f.name for f in FORECASTS.fields])
-        .repartition(*FORECAST_PARTITIONS)
+        spread(forecasts.select(*[f.name for f in FORECASTS.fields]), *FORECAST_PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*FORECAST_PARTITIONS)
@@ -128,7 +136,7 @@ def write_metrics(metrics: DataFrame, path: str) -> None:
     """Store a metrics table partitioned by family, frequency and split."""
     (
         metrics.select(*[f.name for f in METRICS.fields])
-        .repartition(*FORECAST_PARTITIONS)
+        .repartition(*FORECAST_PARTITIONS, "model")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*FORECAST_PARTITIONS)
@@ -167,7 +175,7 @@ def write_splits(spark: SparkSession, rows: DataFrame, path: str, frequencies=("
     with no rows still exists and reads back empty with the full schema.
     """
     data_cols = ["node_id", "ds", "y"]
-    rows.select(*data_cols, "frequency", "split").repartition("frequency", "split").write.mode(
+    spread(rows.select(*data_cols, "frequency", "split"), "frequency", "split").write.mode(
         "errorifexists"
     ).partitionBy("frequency", "split").parquet(path)
     empty = spark.createDataFrame([], T.StructType([f for f in SPLIT_ROWS.fields if f.name in data_cols]))
@@ -200,8 +208,7 @@ def read_standing(spark: SparkSession, path: str) -> DataFrame:
 def write_standing_months(rows: DataFrame, path: str) -> None:
     """Write complete months of the standing table, partitioned by month, to a new folder."""
     (
-        rows.withColumn("month", F.trunc("ds", "month"))
-        .repartition("month")
+        spread(rows.withColumn("month", F.trunc("ds", "month")), "month")
         .write.mode("errorifexists")
         .partitionBy("month")
         .parquet(path)
@@ -224,8 +231,7 @@ MODEL_FORECASTS = T.StructType(
 def write_model_forecasts(forecasts: DataFrame, path: str) -> None:
     """Store forecasts without actuals, partitioned by family, frequency and split."""
     (
-        forecasts.select(*MODEL_FORECASTS.fieldNames())
-        .repartition(*FORECAST_PARTITIONS)
+        spread(forecasts.select(*MODEL_FORECASTS.fieldNames()), *FORECAST_PARTITIONS)
         .write.mode("errorifexists")
         .partitionBy(*FORECAST_PARTITIONS)
         .parquet(path)

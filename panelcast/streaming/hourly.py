@@ -87,7 +87,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, messages_p
     if days:
         stored = _stored(spark, messages_path, MESSAGES).filter(F.col("ds").isin(days))
         new = marked.join(stored.select("ds", "msg_id"), ["ds", "msg_id"], "left_anti")
-        new.select(*MESSAGES.fieldNames()).repartition("ds").write.mode("append").partitionBy("ds").parquet(
+        new.select(*MESSAGES.fieldNames()).repartition("ds", "node_id").write.mode("append").partitionBy("ds").parquet(
             messages_path
         )
         touched = _stored(spark, messages_path, MESSAGES).filter(F.col("ds").isin(days))
