@@ -13,9 +13,15 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as set on the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
+    """The cluster's shared checkpoint folder, as set on the session.
+
+    ``spark.checkpoint.dir`` is read first; a folder given to
+    ``SparkContext.setCheckpointDir`` at run time serves when that setting is absent.
+    """
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
     )
     if not root:
         raise RuntimeError(

@@ -36,7 +36,10 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="panelcast-tests-"))
+    configured = session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    if not configured and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-tests-"))
     yield session
     session.stop()
