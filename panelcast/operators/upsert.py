@@ -33,9 +33,12 @@ def batch_rows(parsed: DataFrame) -> DataFrame:
 
 
 def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Apply the day batches in ``incoming`` to ``stored``; returns the touched node-days, merged.
+    """Apply the day batches in ``incoming`` to ``stored``; returns every stored or new node-day.
 
-    ``stored`` has the standing columns; ``incoming`` comes from ``batch_rows``.
+    ``stored`` has the standing columns; ``incoming`` comes from ``batch_rows``. One full
+    outer join on (node_id, ds) carries stored rows that no batch touches through
+    unchanged, so the join, the per-node-day window and the final grouping all share
+    one partitioning and the result needs no second pass over ``stored``.
     """
     per_batch = incoming.groupBy("node_id", "ds", "batch").agg(
         F.max("v").alias("best"), F.min("published_at").alias("first_pub")
@@ -44,7 +47,7 @@ def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         "node_id", "ds", version(F.col("published_at"), F.col("y")).alias("kept"),
         F.col("first_published_at").alias("kept_first"), F.col("n_updates").alias("kept_updates"),
     )
-    joined = per_batch.join(before, ["node_id", "ds"], "left")
+    joined = per_batch.join(before, ["node_id", "ds"], "full")
     seq = Window.partitionBy("node_id", "ds").orderBy("batch")
     earlier = F.max("best").over(seq.rowsBetween(Window.unboundedPreceding, -1))
     prior_best = F.when(F.col("kept").isNull(), earlier).when(earlier.isNull(), F.col("kept")).otherwise(
@@ -59,9 +62,11 @@ def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         F.min("first_pub").alias("first_pub"),
         F.first("kept_first", ignorenulls=True).alias("kept_first"),
         F.coalesce(F.first("kept_updates", ignorenulls=True), F.lit(0)).alias("kept_updates"),
-        F.sum("_changed").alias("changes"),
+        F.coalesce(F.sum("_changed"), F.lit(0)).alias("changes"),
+    )
+    winner = F.when(F.col("kept").isNull(), F.col("best")).when(F.col("best").isNull(), F.col("kept")).otherwise(
+        F.greatest("kept", "best")
     )
-    winner = F.when(F.col("kept").isNull(), F.col("best")).otherwise(F.greatest("kept", "best"))
     return merged.select(
         "node_id",
         "ds",

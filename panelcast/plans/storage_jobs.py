@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from panelcast.operators import panel, upsert
 from panelcast.plans.oracle_sql import with_panel
 from panelcast.plans.study import Study
-from panelcast.runs import ensure_checkpoint_dir, new_run_dir, store_root
+from panelcast.runs import new_run_dir, store_root
 from panelcast.sources import stores, tables
 from panelcast.sources.stage import StageStore
 
@@ -113,7 +113,6 @@ def upsert_prices(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     in the progress log with its version and quarantine folders; a restarted run skips
     the years in the log. Nothing already written is changed or removed.
     """
-    ensure_checkpoint_dir(spark)
     log_path = f"{root}/_progress"
     raw = tables.load(spark, data_dir, "price_daily")
     log = _committed(spark, log_path)
@@ -132,11 +131,9 @@ def upsert_prices(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
         incoming = upsert.batch_rows(part)
         months = [r.m for r in incoming.select(F.trunc("ds", "month").alias("m")).distinct().collect()]
         stored = read_standing_table(spark, root, months).drop("month", "version")
-        merged = upsert.merge(stored, incoming)
-        untouched = stored.join(merged.select("node_id", "ds"), ["node_id", "ds"], "left_anti")
-        result = untouched.unionByName(merged).checkpoint()
+        result = upsert.merge(stored, incoming)
         version_path = f"{root}/versions/chunk={year:05d}"
-        stores.write_standing_months(result, f"{version_path}")
+        stores.write_standing_months(result, version_path)
         record = [(year, version_path, quarantine_path, dt.datetime.now())]
         spark.createDataFrame(record, PROGRESS).coalesce(1).write.mode("append").json(log_path)
     return read_standing_table(spark, root).select(*upsert.STANDING)
