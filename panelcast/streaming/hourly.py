@@ -22,7 +22,7 @@ the end of its delivery day; late messages are counted per day in ``n_late``.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -122,10 +122,12 @@ def start_hourly_stream(
 def latest_days(updates: DataFrame) -> DataFrame:
     """The final row of every node-day: its version from the latest batch.
 
-    Days with no kept message (only late ones) are left out.
+    Days with no kept message (only late ones) are left out. A grouped maximum of a
+    struct led by the batch id picks the row, so partial maxima are combined map-side
+    however many batches touched a day.
     """
-    w = Window.partitionBy("node_id", "ds").orderBy(F.desc("batch_id"))
-    latest = updates.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+    newest = F.max(F.struct("batch_id", "y", "n_hours", "n_late", "n_kept")).alias("v")
+    latest = updates.groupBy("node_id", "ds").agg(newest).select("node_id", "ds", "v.*")
     return latest.filter(F.col("n_kept") > 0).select("node_id", "ds", "y", "n_hours", "n_late")
 
 
