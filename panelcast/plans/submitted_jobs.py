@@ -26,11 +26,15 @@ class Submissions(Study):
     def catalog(self) -> DataFrame:
         return self.table("model_catalog")
 
+    @cached_property
+    def submitted(self) -> DataFrame:
+        """Normalised, deduplicated submissions with family and split, before actuals."""
+        return forecast_table.import_submissions(self.table("external_forecasts"), self.catalog, self.calendar.val_start)
+
     @cached_property
     def imported(self) -> DataFrame:
-        fc = forecast_table.import_submissions(self.table("external_forecasts"), self.catalog, self.calendar.val_start)
         act = forecast_table.actuals(self.daily_panel, self.monthly_panel)
-        return forecast_table.attach_actuals(fc, act)
+        return forecast_table.attach_actuals(self.submitted, act)
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -54,12 +58,13 @@ IMPORT_COLUMNS = ["node_id", "family", "model", "frequency", "split", "issued_on
 def import_submitted_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submitted forecasts, normalised and deduplicated, with family, split and actuals.
 
-    The table is stored partitioned by family, frequency and split (overwriting only
-    the partitions loaded) and returned from the store with actuals attached.
+    The table is stored without actuals, partitioned by family, frequency and split
+    (overwriting only the partitions loaded), so the write never builds the price panel;
+    actuals are attached once, to the reloaded rows.
     """
     subs = Submissions(spark, data_dir)
     out = new_run_dir(spark, "imported_forecasts")
-    stores.write_forecasts(subs.imported, out)
+    stores.write_forecasts(subs.submitted, out)
     reloaded = stores.read_forecasts(spark, out)
     act = forecast_table.actuals(subs.daily_panel, subs.monthly_panel)
     return forecast_table.attach_actuals(reloaded, act).select(*IMPORT_COLUMNS)
@@ -75,7 +80,7 @@ def store_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "forecast_store")
     families = [r.family for r in subs.catalog.select("family").distinct().collect()]
     for family in sorted(families):
-        stores.write_forecasts(subs.imported.filter(F.col("family") == family), out)
+        stores.write_forecasts(subs.submitted.filter(F.col("family") == family), out)
     reloaded = stores.read_forecasts(spark, out)
     act = forecast_table.actuals(subs.daily_panel, subs.monthly_panel)
     return forecast_table.attach_actuals(reloaded, act).select(*IMPORT_COLUMNS)
