@@ -36,6 +36,10 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    # Pandas UDF workers import the package by name, whatever folder the tests start from.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    current = [p for p in session.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    session.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([root, *current])
     configured = session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
