@@ -1,9 +1,11 @@
 """Raw price rows to a clean panel keyed by node and day, and the views built on it.
 
 The panel is the one table everything else reads: ``node_id, ds, y`` with one row per
-node and delivery day. Deduplication is a single hash aggregate on ``(node_id, ds)``
-with map-side combine, so even a feed where one node-day is copied millions of times
-is reduced before the shuffle.
+node and delivery day. Deduplication is a single aggregate on ``(node_id, ds)`` with
+map-side partial aggregation, so even a feed where one node-day is copied millions of
+times is reduced before the shuffle. The winning row is the maximum of a struct that
+carries the market code, so Spark runs it sort-based, which spills rather than fails
+when a task's groups outgrow memory.
 """
 
 from __future__ import annotations
