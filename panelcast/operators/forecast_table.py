@@ -22,11 +22,21 @@ from panelcast.settings import STUDY
 PERIOD = ["node_id", "ds", "family", "frequency", "split"]
 
 
-def actuals(daily_panel: DataFrame, monthly_panel: DataFrame) -> DataFrame:
-    """``frequency, node_id, ds, y`` for both grains, the lookup every forecast joins to."""
-    d = daily_panel.select(F.lit("D").alias("frequency"), "node_id", "ds", "y")
-    m = monthly_panel.select(F.lit("MS").alias("frequency"), "node_id", "ds", "y")
-    return d.unionByName(m)
+def actuals(daily_panel: DataFrame) -> DataFrame:
+    """``frequency, node_id, ds, y`` for both grains, the lookup every forecast joins to.
+
+    Both grains come from one pass over the daily panel: each row stands for its day and
+    for its month, and one aggregation averages per grain and period. A day holds one row,
+    so its mean is its own value; a month's mean is the monthly panel's. Reading the panel
+    once matters because it is the deduplicated price feed, the largest input; and the
+    result is already partitioned by ``frequency, node_id, ds``, the join's keys.
+    """
+    periods = F.array(
+        F.struct(F.lit("D").alias("frequency"), F.col("ds").alias("period")),
+        F.struct(F.lit("MS").alias("frequency"), F.trunc("ds", "month").alias("period")),
+    )
+    rows = daily_panel.select("node_id", "y", F.inline(periods))
+    return rows.groupBy("frequency", "node_id", F.col("period").alias("ds")).agg(F.avg("y").alias("y"))
 
 
 def attach_actuals(forecasts: DataFrame, actual: DataFrame) -> DataFrame:

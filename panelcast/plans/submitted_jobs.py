@@ -33,7 +33,7 @@ class Submissions(Study):
 
     @cached_property
     def imported(self) -> DataFrame:
-        act = forecast_table.actuals(self.daily_panel, self.monthly_panel)
+        act = forecast_table.actuals(self.daily_panel)
         return forecast_table.attach_actuals(self.submitted, act)
 
     @cached_property
@@ -66,7 +66,7 @@ def import_submitted_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "imported_forecasts")
     stores.write_forecasts(subs.submitted, out)
     reloaded = stores.read_forecasts(spark, out)
-    act = forecast_table.actuals(subs.daily_panel, subs.monthly_panel)
+    act = forecast_table.actuals(subs.daily_panel)
     return forecast_table.attach_actuals(reloaded, act).select(*IMPORT_COLUMNS)
 
 
@@ -82,7 +82,7 @@ def store_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     for family in sorted(families):
         stores.write_forecasts(subs.submitted.filter(F.col("family") == family), out)
     reloaded = stores.read_forecasts(spark, out)
-    act = forecast_table.actuals(subs.daily_panel, subs.monthly_panel)
+    act = forecast_table.actuals(subs.daily_panel)
     return forecast_table.attach_actuals(reloaded, act).select(*IMPORT_COLUMNS)
 
 
