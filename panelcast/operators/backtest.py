@@ -58,7 +58,9 @@ def backtest_scores(
     states = states_at_cutoffs(spine, cutoffs, season)
     steps = states.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     k = F.col("step")
-    sn = F.element_at(F.col("season_values"), (F.pmod(k - 1, F.lit(season)) + 1).cast("int"))
+    sn = F.when(
+        F.col("n") >= season, F.element_at(F.col("season_values"), (F.pmod(k - 1, F.lit(season)) + 1).cast("int"))
+    )
     fc = steps.select(
         "node_id",
         "cutoff",

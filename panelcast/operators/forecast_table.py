@@ -92,9 +92,11 @@ def complete_flag(rows: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add ``complete``: the period has an actual and a forecast from every model of its family."""
     w = Window.partitionBy(*PERIOD)
     with_size = rows.join(bounded_broadcast(sizes), "family", "left")
+    # Distinct models: two runs of one model do not stand for two models.
+    models = F.size(F.collect_set(F.when(F.col("yhat").isNotNull(), F.col("model"))).over(w))
     return with_size.withColumn(
         "complete",
-        F.col("y").isNotNull() & (F.count("yhat").over(w) == F.coalesce(F.col("family_size"), F.lit(-1))),
+        F.col("y").isNotNull() & (models == F.coalesce(F.col("family_size"), F.lit(-1))),
     ).drop("family_size")
 
 
@@ -113,12 +115,18 @@ def daily_to_monthly(daily: DataFrame) -> DataFrame:
 def scoring_rows(forecasts: DataFrame) -> DataFrame:
     """Rows to score: monthly forecasts as they are, daily ones averaged per month first.
 
-    Daily rows keep the label ``D``; the monthly mean of their actuals is the actual.
+    Daily rows keep the label ``D``. Their actual is one per node, split and month, the same
+    for every model: the mean over all days that any model forecasts.
     """
     monthly = forecasts.filter(F.col("frequency") == "MS").select(
         "node_id", "family", "model", "frequency", "split", "ds", "yhat", "y"
     )
-    daily = daily_to_monthly(forecasts.filter(F.col("frequency") == "D")).select(
+    by_day = forecasts.filter(F.col("frequency") == "D")
+    month = ["node_id", "split", F.trunc("ds", "month").alias("ds")]
+    days = by_day.groupBy("node_id", "split", "ds").agg(F.max("y").alias("y"))
+    actual = days.groupBy(*month).agg(F.avg("y").alias("y"))
+    means = by_day.groupBy(*month, "family", "model").agg(F.avg("yhat").alias("yhat"))
+    daily = means.join(actual, ["node_id", "split", "ds"]).select(
         "node_id", "family", "model", F.lit("D").alias("frequency"), "split", "ds", "yhat", "y"
     )
     return monthly.unionByName(daily)

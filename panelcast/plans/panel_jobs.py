@@ -16,8 +16,12 @@ from panelcast.sources import stores
 
 
 def prepare_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean daily panel keyed by node and day, stored partitioned by month and read back."""
+    """Clean daily panel keyed by node and day, stored partitioned by month and read back.
+
+    Rows whose delivery day is blank or not real are stored beside it, with the reason.
+    """
     study = Study(spark, data_dir)
+    stores.write_quarantine(panel.quarantine_rows(study.parsed_prices), new_run_dir(spark, "quarantine"))
     out = new_run_dir(spark, "daily_panel")
     stores.write_daily_panel(study.daily_panel, out)
     return stores.read_daily_panel(spark, out)

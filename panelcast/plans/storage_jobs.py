@@ -46,6 +46,7 @@ def monthly_stage_params(study: Study) -> dict:
     return {
         "stage": "monthly_panel",
         "source": tables.table_path(study.data_dir, "price_daily"),
+        "content": tables.content_digest(study.spark, study.data_dir, "price_daily"),
         "val_start": study.calendar.val_start,
         "val_end": study.calendar.val_end - dt.timedelta(days=1),
         "monthly_val_last": study.calendar.monthly_val_last,
@@ -70,7 +71,9 @@ STAGE_REUSE_SQL = with_panel("SELECT node_id, ds, y, n_days, split FROM monthly"
 
 PROGRESS = T.StructType(
     [
-        T.StructField("chunk", T.IntegerType()),
+        T.StructField("batch", T.DateType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("version", T.StringType()),
         T.StructField("version_path", T.StringType()),
         T.StructField("quarantine_path", T.StringType()),
         T.StructField("committed_at", T.TimestampNTZType()),
@@ -78,11 +81,11 @@ PROGRESS = T.StructType(
 )
 
 
-def _committed(spark: SparkSession, log: str) -> DataFrame | None:
+def _committed(spark: SparkSession, log: str) -> DataFrame:
     try:
         return spark.read.schema(PROGRESS).json(log)
     except AnalysisException:
-        return None
+        return spark.createDataFrame([], PROGRESS)
 
 
 def read_standing_table(spark: SparkSession, root: str, months: list | None = None) -> DataFrame:
@@ -91,51 +94,70 @@ def read_standing_table(spark: SparkSession, root: str, months: list | None = No
     Every committed version holds complete months, so the newest version of a month is
     the whole truth for it; versions that were written but never committed are not read.
     """
-    log = _committed(spark, f"{root}/_progress")
-    if log is None:
-        return spark.createDataFrame([], stores.STANDING).withColumn("version", F.lit(0))
-    paths = [r.version_path for r in log.select("version_path").distinct().collect()]
-    schema = T.StructType(stores.STANDING.fields + [T.StructField("chunk", T.IntegerType())])
+    paths = [r[0] for r in _committed(spark, f"{root}/_progress").select("version_path").distinct().collect()]
+    if not paths:
+        return spark.createDataFrame([], stores.STANDING).withColumn("version", F.lit(""))
+    schema = T.StructType(stores.STANDING.fields + [T.StructField("version", T.StringType())])
     versions = spark.read.schema(schema).option("basePath", f"{root}/versions").parquet(*paths)
-    versions = versions.withColumnRenamed("chunk", "version")
     if months is not None:
         versions = versions.filter(F.col("month").isin(months))
     newest = versions.groupBy("month").agg(F.max("version").alias("version"))
     return versions.join(F.broadcast(newest), ["month", "version"], "left_semi")
 
 
-def upsert_prices(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Merge the raw feed into the standing table under ``root``, one publication year per commit.
+def _pending_batches(raw: DataFrame, log: DataFrame, most_rows: int) -> list[list]:
+    """Publication days that are not committed with as many rows as the feed has now.
 
-    Days are the merge batches; a year of them is committed together. A year is read
-    with a range filter on ``published_at`` that Parquet can prune by. Its merged months
-    go to a new version folder, and only after that write succeeds is the year recorded
-    in the progress log with its version and quarantine folders; a restarted run skips
-    the years in the log. Nothing already written is changed or removed.
+    Consecutive days are committed together up to ``most_rows`` rows. A day that gained rows
+    is merged again as a whole; merging rows twice changes nothing.
+    """
+    days = raw.groupBy(F.to_date("published_at").alias("batch")).agg(F.count(F.lit(1)).alias("n_rows"))
+    commits: list[list] = []
+    size = most_rows
+    for day in days.join(log.select("batch", "n_rows"), ["batch", "n_rows"], "left_anti").orderBy("batch").collect():
+        if size + day.n_rows > most_rows:
+            commits.append([])
+            size = 0
+        commits[-1].append(day)
+        size += day.n_rows
+    return commits
+
+
+def upsert_prices(spark: SparkSession, data_dir: str, root: str, rows_per_commit: int = 100_000_000) -> DataFrame:
+    """Merge the raw feed into the standing table under ``root``, oldest publication days first.
+
+    Days are the merge batches; as many are committed together as hold ``rows_per_commit``
+    rows. They are read with a range filter on ``published_at`` that Parquet can prune by.
+    The merged months go to a new version folder, and only after that write succeeds are its days recorded
+    in the progress log with the version and quarantine folders. A later run merges the
+    days that are not in the log. Every attempt writes folders of its own, so a run that
+    stopped midway hinders no other, and nothing already written is changed or removed.
     """
     log_path = f"{root}/_progress"
     raw = tables.load(spark, data_dir, "price_daily")
     log = _committed(spark, log_path)
-    done = set() if log is None else {r.chunk for r in log.select("chunk").distinct().collect()}
-    years = sorted(r.y for r in raw.select(F.year("published_at").alias("y")).distinct().collect())
-    for year in years:
-        if year in done:
-            continue
-        lo, hi = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
+    number = log.select("version").distinct().count()
+    for days in _pending_batches(raw, log, rows_per_commit):
+        lo = dt.datetime.combine(days[0].batch, dt.time())
+        hi = dt.datetime.combine(days[-1].batch, dt.time()) + dt.timedelta(days=1)
         part = panel.parse_price_rows(
             raw.filter((F.col("published_at") >= F.lit(lo)) & (F.col("published_at") < F.lit(hi)))
+            .join(F.broadcast(spark.createDataFrame([(day.batch,) for day in days], "batch date")),
+                  F.to_date("published_at") == F.col("batch"), "left_semi")
         )
-        attempt = uuid.uuid4().hex
-        quarantine_path = f"{root}/quarantine/chunk={year}/{attempt}"
+        # Versions are compared as text: the number orders them, the rest keeps attempts apart.
+        version = f"{number:08d}-{uuid.uuid4().hex}"
+        number += 1
+        quarantine_path = f"{root}/quarantine/version={version}"
         panel.quarantine_rows(part).write.mode("errorifexists").parquet(quarantine_path)
         incoming = upsert.batch_rows(part)
         months = [r.m for r in incoming.select(F.trunc("ds", "month").alias("m")).distinct().collect()]
         stored = read_standing_table(spark, root, months).drop("month", "version")
-        result = upsert.merge(stored, incoming)
-        version_path = f"{root}/versions/chunk={year:05d}"
-        stores.write_standing_months(result, version_path)
-        record = [(year, version_path, quarantine_path, dt.datetime.now())]
-        spark.createDataFrame(record, PROGRESS).coalesce(1).write.mode("append").json(log_path)
+        version_path = f"{root}/versions/version={version}"
+        stores.write_standing_months(upsert.merge(stored, incoming), version_path)
+        now = dt.datetime.now()
+        records = [(day.batch, day.n_rows, version, version_path, quarantine_path, now) for day in days]
+        spark.createDataFrame(records, PROGRESS).coalesce(1).write.mode("append").json(log_path)
     return read_standing_table(spark, root).select(*upsert.STANDING)
 
 

@@ -258,8 +258,10 @@ tomonth AS (SELECT node_id, family, model, split, CAST(date_trunc('month', ds) A
   avg(y) AS y, CAST(count(yhat) AS INTEGER) AS n_yhat, CAST(count(y) AS INTEGER) AS n_y
   FROM imp WHERE frequency = 'D' GROUP BY 1, 2, 3, 4, 5),
 srows AS (SELECT node_id, family, model, frequency, split, ds, yhat, y FROM imp WHERE frequency = 'MS'
-  UNION ALL SELECT node_id, family, model, 'D', split, ds, yhat, y FROM tomonth),
-flag AS (SELECT s.*, (s.y IS NOT NULL AND count(s.yhat) OVER (PARTITION BY s.node_id, s.ds, s.family, s.frequency, s.split)
+  UNION ALL SELECT t.node_id, family, model, 'D', t.split, t.ds, yhat, a.y FROM tomonth t
+  JOIN (SELECT node_id, split, CAST(date_trunc('month', ds) AS DATE) AS ds, avg(y) AS y
+    FROM (SELECT DISTINCT node_id, split, ds, y FROM imp WHERE frequency = 'D') GROUP BY 1, 2, 3) a USING (node_id, split, ds)),
+flag AS (SELECT s.*, (s.y IS NOT NULL AND count(DISTINCT CASE WHEN s.yhat IS NOT NULL THEN s.model END) OVER (PARTITION BY s.node_id, s.ds, s.family, s.frequency, s.split)
   = f.n) AS complete FROM srows s LEFT JOIN fsize f ON f.family = s.family),
 kept AS (SELECT *, CASE WHEN complete THEN abs(y - yhat) END AS e, CASE WHEN complete THEN abs(y) END AS ay FROM flag),
 scores AS (SELECT model, family, frequency, split, count(e) AS n_rows, avg(e) AS mae, sqrt(avg(e * e)) AS rmse,

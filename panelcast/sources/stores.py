@@ -12,13 +12,13 @@ from pyspark.sql import types as T
 
 
 def spread(df: DataFrame, *partition_cols: str) -> DataFrame:
-    """Range-partition rows by the output partition columns and the node before a partitioned write.
+    """Gather rows by the output partition columns before a partitioned write, in tasks of even size.
 
-    Hashing by the partition columns alone would send a whole month or split to one task.
-    Ranges over (partition columns, node) give each task a contiguous slice, so a large
-    month or split is spread over many tasks while each task writes into few folders.
+    A rebalance brings a month or split together but divides one that is too large for a
+    task. It runs the plan behind ``df`` once, where range partitioning would run it a
+    second time to sample its keys.
     """
-    return df.repartitionByRange(*partition_cols, "node_id")
+    return df.hint("rebalance", *partition_cols)
 
 DAILY_PANEL = T.StructType(
     [

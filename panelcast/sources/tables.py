@@ -7,6 +7,7 @@ fails loudly instead of silently changing types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PRICE_DAILY = T.StructType(
@@ -104,6 +105,18 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def content_digest(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Changes whenever a file of the table is added, removed or rewritten.
+
+    Made from the files' names, sizes and modification times, which are combined in Spark.
+    """
+    files = spark.read.format("binaryFile").load(table_path(data_dir, name))
+    total = files.select(F.xxhash64("path", "length", "modificationTime").alias("file")).agg(
+        F.count(F.lit(1)), F.expr("bit_xor(file)")
+    )
+    return "-".join(map(str, total.first()))
+
+
 def load_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a delimited-text export of one table (header line, same columns) with its explicit schema.
 
