@@ -29,6 +29,7 @@ LETTER, OTHER = r"[^\W\d_²]", r"(?:[^\w ]|[\d_²])"
 WORD = re.compile(rf" *{LETTER}+| *{OTHER}+| +")
 CROSSING = re.compile(f"{LETTER}{OTHER}|{OTHER}{LETTER}|[^ ] ")
 MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+LAST_BITS = np.uint64((1 << 18) - 1)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -74,8 +75,9 @@ class PieceSampler:
                     raise ValueError(f"the piece {piece!r} reaches over the end of a word")
                 self._text[i] = plain.encode()
                 pieces.setdefault(len(plain), []).append((int(_spans(_codes([plain]), len(plain))[0]), i))
-        # By length: the pieces' hashes, in order, and their ids.
+        # By length: the pieces' hashes, in order, and their ids; and which last bits the hashes have.
         self._pieces = {n: tuple(np.array(sorted(rows), np.uint64).T) for n, rows in sorted(pieces.items())}
+        self._endings = {n: np.bincount(hashes & LAST_BITS, minlength=1 << 18) > 0 for n, (hashes, _) in self._pieces.items()}
         self._log_weight = -sharpness * np.log(10.0 + np.arange(len(vocabulary)))
         self._remembered = remembered
         self._forget()
@@ -102,6 +104,8 @@ class PieceSampler:
         for length, (hashes, ids) in self._pieces.items():
             at = np.flatnonzero(room >= length)
             here = _spans(codes, length, at)
+            likely = self._endings[length][here & LAST_BITS]
+            at, here = at[likely], here[likely]
             spot = np.minimum(np.searchsorted(hashes, here), len(hashes) - 1)
             known = hashes[spot] == here
             at, piece = at[known], ids[spot[known]].astype(np.int64)
@@ -112,9 +116,11 @@ class PieceSampler:
         at = np.flatnonzero(spelled)
         found.append((place[at] + 1, node[at], np.ones(len(at), np.int64), -1 - codes[at].astype(np.int64), np.full(len(at), -20.0)))
         end, start, length, piece, weight = map(np.concatenate, zip(*found))
-        order = np.lexsort((start + length, end))
-        end, start, piece, weight = end[order], start[order], piece[order], weight[order]
-        target = start + length[order]
+        # A node has one edge of each length at most, so these keys and the ones below differ.
+        bits = max(self._pieces).bit_length()
+        order = np.argsort((end * (len(codes) + len(words)) + start + length) << bits | length)
+        end, start, length, piece, weight = end[order], start[order], length[order], piece[order], weight[order]
+        target = start + length
         head = np.flatnonzero(np.diff(target, prepend=-1))
         reached = np.zeros(len(codes) + len(words))
         # Forward filtering: all words' lattices advance one character at a time.
@@ -126,7 +132,8 @@ class PieceSampler:
             low = high
         share = np.exp(reached[start] + weight - reached[target])
         # Edges are stored by the node they end at, likely ones first, with the share of those before.
-        order = np.lexsort((-share, target))
+        unlikely = ((1 - np.minimum(share, 1)) * 2**24).astype(np.int64)
+        order = np.argsort((target << 25 | unlikely) << bits | length)
         share, target = share[order], target[order]
         ways = np.bincount(target, minlength=len(reached))
         below = np.cumsum(share) - share
@@ -159,6 +166,7 @@ class PieceSampler:
         place = np.cumsum(here - start) - (here - start)
         place -= place[np.cumsum(counts) - counts][row]
         words = np.arange(len(at))
+        each = np.zeros(len(at), np.int64)
         drawn = []
         # Backward sampling: all words draw their last piece, then the one before it.
         while len(words):
@@ -172,22 +180,24 @@ class PieceSampler:
             drawn.append((words, edge))
             here = edge_from[edge]
             going = here > start[words]
+            each[words[~going]] = len(drawn)
             words, here = words[going], here[going]
         # A word's draws fill its places from the last to the first.
-        each = np.zeros(len(at), np.int64)
-        for words, _ in drawn:
-            each[words] += 1
         last = np.cumsum(each) - 1
         pieces = np.empty(int(each.sum()), np.int64)
         for i, (words, edge) in enumerate(drawn):
             pieces[last[words] - i] = edge_piece[edge]
         counted = np.bincount(row, each, len(texts)).astype(np.int64)
-        if (pieces >= 0).all():
+        unknown = pieces < 0
+        if not unknown.any():
             return pieces.astype(np.int32), counted
-        spelled = [[p] if p >= 0 else [self._byte[b] for b in chr(-1 - p).encode()] for p in pieces.tolist()]
-        sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        spelled = [chr(-1 - p).encode() for p in pieces[unknown].tolist()]
+        sizes = np.ones(len(pieces), np.int64)
+        sizes[unknown] = list(map(len, spelled))
+        ids = np.repeat(pieces, sizes).astype(np.int32)
+        ids[np.repeat(unknown, sizes)] = [self._byte[b] for b in b"".join(spelled)]
         owner = np.repeat(np.arange(len(texts)), counted)
-        return np.array([i for ids in spelled for i in ids], np.int32), np.bincount(owner, sizes, len(texts)).astype(np.int64)
+        return ids, np.bincount(owner, sizes, len(texts)).astype(np.int64)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that these ids segment, exactly."""
