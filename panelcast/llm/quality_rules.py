@@ -67,9 +67,11 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def host_verdicts(judged: DataFrame, host_col: str, most_failures: float = 0.5) -> DataFrame:
     """Hosts with their failures, shrunk failure rate, and ``host_failed``.
 
-    The beta prior is fitted to all hosts by the moments of their rates, each host weighing the
-    same. Hosts that agree more than chance allows give a strong prior, so all stay near the mean.
-    Documents without a host are not grouped.
+    The beta prior's mean is that of all hosts' rates, each host weighing the same. Its strength
+    comes from how far hosts lie from that mean beyond chance, which only hosts with several
+    documents can tell: each weighs 1 - 1/n. Hosts that agree more than chance allows give a strong
+    prior, so all stay near the mean. A host fails if its own rate is too high and the shrunk one
+    too, so no clean host is condemned for a bad corpus. Documents without a host are not grouped.
     """
     hosts = (
         judged.filter(F.col(host_col).isNotNull())
@@ -77,13 +79,15 @@ def host_verdicts(judged: DataFrame, host_col: str, most_failures: float = 0.5)
         .agg(F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed"))
     )
     rate = F.col("n_failed") / F.col("n_docs")
-    mean, spread, noise = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n_docs"))).first()
-    mean = mean or 0.0
-    sampling = mean * (1 - mean) * (noise or 0.0)
-    between = max((spread or 0.0) - sampling, 1e-6)
+    weight = 1 - 1 / F.col("n_docs")
+    sums = hosts.agg(F.avg(rate), F.sum(weight), F.sum(weight * rate), F.sum(rate * (1 - rate))).first()
+    mean, weights, rates, chance = (value or 0.0 for value in sums)
+    # Without a host of several documents nothing is known of their spread, and the prior is weakest.
+    between = max(((1 - 2 * mean) * rates - chance) / weights + mean**2, 1e-6) if weights else 1.0
     strength = max(1.0, mean * (1 - mean) / between - 1)
     shrunk = (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength)
-    return hosts.withColumn("host_failure_rate", shrunk).withColumn("host_failed", shrunk > most_failures)
+    failed = (rate > most_failures) & (shrunk > most_failures)
+    return hosts.withColumn("host_failure_rate", shrunk).withColumn("host_failed", failed)
 
 
 def judged(docs: DataFrame, text_col: str = "text", host_col: str = "source", keep_text: bool = False) -> DataFrame:

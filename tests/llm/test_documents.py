@@ -45,6 +45,19 @@ def test_a_failing_host_takes_its_documents_along_but_a_small_one_does_not(spark
     assert kept["tiny"] and kept[None] and kept["h0"]
 
 
+def test_large_hosts_are_judged_among_thousands_of_small_ones(spark):
+    for per_cent in (10, 58):
+        # Host name, documents, failed ones.
+        hosts = [(f"one{i}", 1, int(i % 100 < per_cent)) for i in range(5_000)]
+        hosts += [(f"good{i}", 300, 6 * i) for i in range(40)] + [(f"bad{i}", 100, 80 + 5 * i) for i in range(5)]
+        rows = spark.createDataFrame(hosts, "source string, n int, failed int")
+        docs = rows.selectExpr("source", "failed", "explode(sequence(1, n)) as i").selectExpr("source", "i <= failed as base_failed")
+        verdicts = quality_rules.host_verdicts(docs, "source").toPandas().set_index("_host")
+        assert verdicts.loc[[f"bad{i}" for i in range(5)], "host_failed"].all()
+        assert verdicts.loc["bad4", "host_failure_rate"] > 0.9
+        assert not verdicts.loc[verdicts["n_failed"] * 2 <= verdicts["n_docs"], "host_failed"].any()
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     letters = {"aa": "abcdefgh", "bb": "defghijk", "cc": "lmnopqrs"}
     rows = [(lang, sentence(i, 40, chars)) for lang, chars in letters.items() for i in range(150)]
