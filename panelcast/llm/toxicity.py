@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import exp, log
 
 import numpy as np
 import pandas as pd
@@ -54,20 +55,32 @@ def _trained(texts: list[str], size: int) -> bytes:
         return " ".join(texts).encode()[-size:]
 
 
-def _telling(toxic: list[list[str]], ordinary: list[list[str]], least: int, gram: int = 6) -> list[str]:
-    """Toxic texts cut down to words with an n-gram that many toxic texts and few ordinary ones have."""
+def _telling(toxic: list[list[str]], ordinary: list[list[str]], chance: float = 1e-3, gram: int = 6) -> list[str]:
+    """Toxic texts cut down to words with an n-gram that is far more frequent in them than in ordinary ones.
+
+    How many texts it takes depends on ``chance``, the most likely that an n-gram without a meaning is
+    found so often among the toxic ones (by Chernoff's bound), and not on how many toxic texts there are:
+    with more of them, rarer words are learnt. Texts of the same words count once.
+    """
 
     def grams(word: str) -> set[str]:
         padded = f" {word} "
         return {padded[i : i + gram] for i in range(max(1, len(padded) - gram + 1))}
 
-    def spread(texts: list[list[str]]) -> Counter[str]:
-        return Counter(g for words in texts for g in set().union(*map(grams, set(words))))
+    def spread(texts: set[frozenset[str]]) -> Counter[str]:
+        return Counter(g for words in texts for g in set().union(*map(grams, words)))
+
+    bad, good = set(map(frozenset, toxic)), set(map(frozenset, ordinary))
+    own, other = spread(bad), spread(good)
+    rarer = 20 * len(bad) / max(1, len(good))
+    share = len(bad) / max(1, len(bad) + len(good))
+
+    def by_chance(n: int, m: int) -> float:
+        ordinary_part = m * log(m / (n + m) / (1 - share)) if m else 0.0
+        return exp(-n * log(n / (n + m) / share) - ordinary_part)
 
-    own, other = spread(toxic), spread(ordinary)
-    rarer = 20 * len(toxic) / max(1, len(ordinary))
-    telling = {g for g, n in own.items() if n >= least and n > rarer * other[g]}
-    kept = {word for words in toxic for word in words if not telling.isdisjoint(grams(word))}
+    telling = {g for g, n in own.items() if n >= 3 and n > rarer * other[g] and by_chance(n, other[g]) < chance}
+    kept = {word for words in bad for word in words if not telling.isdisjoint(grams(word))}
     return [" ".join(word for word in words if word in kept) for words in toxic]
 
 
@@ -118,7 +131,7 @@ def fit(
     toxic: np.ndarray,
     words: int = 16,
     ordinary_bytes: int = 20_000,
-    toxic_bytes: tuple[int, ...] = (500, 700, 850, 1_000, 1_200, 1_500),
+    toxic_bytes: tuple[int, ...] = (500, 700, 850, 1_000, 1_200, 1_500, 3_000, 6_000, 12_000, 24_000),
 ) -> ToxicityModel:
     """Train the dictionaries on two thirds of ``texts`` and calibrate on the rest.
 
@@ -131,7 +144,7 @@ def fit(
     bad = [said[i] for i in np.flatnonzero(toxic & ~apart)]
     good = [said[i] for i in np.flatnonzero(~toxic & ~apart)]
     ordinary = _trained([" ".join(text) for text in good], ordinary_bytes)
-    telling = _telling(bad, good, max(6, len(bad) // 30))
+    telling = _telling(bad, good)
     held, truth = [texts[i] for i in np.flatnonzero(apart)], toxic[apart].astype(float)
     best = ToxicityModel(ordinary, b"", words, np.array([-1.0, 0, 0, 0]))
     if not 0 < truth.sum() < len(truth):

@@ -94,6 +94,21 @@ def test_toxicity_is_found_on_unseen_texts(spark):
     assert (unlabelled.score(["", "any text"]) < 0.5).all()
 
 
+def test_toxic_terms_that_are_each_rare_are_learnt():
+    # Invented slurs, for the test only: each is in one to two per cent of the toxic texts.
+    slurs = [sentence(70_000 + i, 4, "mnoprstuvz").replace(" ", "") for i in range(200)]
+
+    def text(i, toxic):
+        words = sentence(i, 60).split()
+        for k in range(3 if toxic else 0):
+            words.insert(20 * k, slurs[(i // 3 * 7 + 61 * k) % len(slurs)])
+        return " ".join(words)
+
+    model = toxicity.fit([text(i, i % 3 == i // 3 % 3) for i in range(6_000)], np.array([i % 3 == i // 3 % 3 for i in range(6_000)]))
+    assert (model.score([text(50_000 + i, True) for i in range(300)]) >= 0.5).mean() > 0.9
+    assert (model.score([text(60_000 + i, False) for i in range(300)]) < 0.5).mean() > 0.95
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     rows = []
