@@ -95,14 +95,18 @@ class LanguageFilter:
 def train(labelled: DataFrame, gram: int = 4, most_texts: int = 20_000, least_share: float = 2e-5) -> LanguageFilter:
     """Learn a filter from ``labelled`` (text, lang); null texts and languages are passed over.
 
-    The fit uses about ``most_texts`` texts, picked by a hash of the text, fewer where there are
-    fewer. An n-gram belongs to a language if it makes up ``least_share`` of that language's
-    n-grams or more, so a language has at most ``1 / least_share`` of them.
+    The fit uses about ``most_texts`` different texts of each language, picked by a hash of the text,
+    and all texts of a language that has fewer, so a rare language is learnt in a corpus of any size.
+    Copies of a text count once. An n-gram belongs to a language if it makes up ``least_share`` of
+    that language's n-grams or more, so a language has at most ``1 / least_share`` of them.
     """
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    sizes = {row[0]: row[1] for row in labelled.groupBy("lang").count().collect()}
-    part = min(1.0, most_texts / max(1, sum(sizes.values())))
-    picked = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(part * 1_000_000))
+    counted = labelled.groupBy("lang").agg(F.count(F.lit(1)), F.approx_count_distinct("text", 0.02)).collect()
+    sizes = {lang: n for lang, n, _ in counted}
+    parts = [(lang, min(1.0, most_texts / different)) for lang, _, different in counted]
+    rates = F.broadcast(labelled.sparkSession.createDataFrame(parts, "lang string, part double"))
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000_000)) < F.col("part") * 1_000_000_000
+    picked = labelled.join(rates, "lang").filter(chosen).select("text", "lang").distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -74,6 +74,18 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert empty.predict(["text"])[0] == ["und"]
 
 
+def test_a_rare_language_is_learnt_beside_a_common_one_and_copies_count_once(spark):
+    rows = [("common", sentence(i, 20, "abcdefgh")) for i in range(3_000)]
+    rows += [("rare", sentence(10_000 + i, 40, "lmnopqrs")) for i in range(5)]
+    rows += [("copied", sentence(20_000 + i, 40, "tuvwxyz")) for i in range(5)]
+    rows += [("copied", sentence(30_000, 4, "tuvwxyz"))] * 2_000
+    model = language_id.train(spark.createDataFrame(rows, "lang string, text string"), most_texts=50, least_share=4e-4)
+    for lang in ("rare", "copied"):
+        texts = [text for name, text in rows if name == lang][:5]
+        assert model.predict(texts)[0] == [lang] * 5
+        assert model.shares(texts)[:, model.languages.index(lang)].min() > 0.9
+
+
 def test_toxicity_is_found_on_unseen_texts(spark):
     # Invented slurs, for the test only.
     slurs = ["grobnik", "veshtup", "klamdorf", "druspat"]
