@@ -6,7 +6,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +73,8 @@ PROGRESS = T.StructType(
     [
         T.StructField("batch", T.DateType()),
         T.StructField("n_rows", T.LongType()),
+        T.StructField("checksum", T.StringType()),
+        T.StructField("months", T.ArrayType(T.DateType())),
         T.StructField("version", T.StringType()),
         T.StructField("version_path", T.StringType()),
         T.StructField("quarantine_path", T.StringType()),
@@ -94,27 +96,35 @@ def read_standing_table(spark: SparkSession, root: str, months: list | None = No
     Every committed version holds complete months, so the newest version of a month is
     the whole truth for it; versions that were written but never committed are not read.
     """
-    paths = [r[0] for r in _committed(spark, f"{root}/_progress").select("version_path").distinct().collect()]
+    log = _committed(spark, f"{root}/_progress")
+    paths = [r[0] for r in log.select("version_path").distinct().collect()]
     if not paths:
         return spark.createDataFrame([], stores.STANDING).withColumn("version", F.lit(""))
     schema = T.StructType(stores.STANDING.fields + [T.StructField("version", T.StringType())])
     versions = spark.read.schema(schema).option("basePath", f"{root}/versions").parquet(*paths)
     if months is not None:
         versions = versions.filter(F.col("month").isin(months))
-    newest = versions.groupBy("month").agg(F.max("version").alias("version"))
+    # A month that lost its last row has no rows in its newest version, only an entry in the log.
+    written = versions.select("month", "version").union(log.select(F.explode("months"), "version"))
+    newest = written.groupBy("month").agg(F.max("version").alias("version"))
     return versions.join(F.broadcast(newest), ["month", "version"], "left_semi")
 
 
 def _pending_batches(raw: DataFrame, log: DataFrame, most_rows: int) -> list[list]:
-    """Publication days that are not committed with as many rows as the feed has now.
+    """Publication days whose rows are not the ones last committed; ``revised`` if others were.
 
-    Consecutive days are committed together up to ``most_rows`` rows. A day that gained rows
-    is merged again as a whole; merging rows twice changes nothing.
+    Rows are compared by their number and a sum of their hashes, whatever their order.
+    Consecutive days are committed together up to ``most_rows`` rows.
     """
-    days = raw.groupBy(F.to_date("published_at").alias("batch")).agg(F.count(F.lit(1)).alias("n_rows"))
+    checksum = F.sum(F.xxhash64(*raw.columns).cast("decimal(20,0)")).cast("string")
+    days = raw.groupBy(F.to_date("published_at").alias("batch")).agg(
+        F.count(F.lit(1)).alias("n_rows"), checksum.alias("checksum")
+    )
+    last = log.groupBy("batch").agg(F.max_by(F.struct("n_rows", "checksum"), "version").alias("last"))
+    changed = days.join(last, "batch", "left").filter(~F.col("last").eqNullSafe(F.struct("n_rows", "checksum")))
     commits: list[list] = []
     size = most_rows
-    for day in days.join(log.select("batch", "n_rows"), ["batch", "n_rows"], "left_anti").orderBy("batch").collect():
+    for day in changed.withColumn("revised", F.col("last").isNotNull()).orderBy("batch").collect():
         if size + day.n_rows > most_rows:
             commits.append([])
             size = 0
@@ -123,6 +133,11 @@ def _pending_batches(raw: DataFrame, log: DataFrame, most_rows: int) -> list[lis
     return commits
 
 
+def _published_on(days: list) -> Column:
+    """Whether a standing row's value or first publication is from one of ``days``."""
+    return F.to_date("published_at").isin(days) | F.to_date("first_published_at").isin(days)
+
+
 def upsert_prices(spark: SparkSession, data_dir: str, root: str, rows_per_commit: int = 100_000_000) -> DataFrame:
     """Merge the raw feed into the standing table under ``root``, oldest publication days first.
 
@@ -130,7 +145,8 @@ def upsert_prices(spark: SparkSession, data_dir: str, root: str, rows_per_commit
     rows. They are read with a range filter on ``published_at`` that Parquet can prune by.
     The merged months go to a new version folder, and only after that write succeeds are its days recorded
     in the progress log with the version and quarantine folders. A later run merges the
-    days that are not in the log. Every attempt writes folders of its own, so a run that
+    days that are not in the log, or not with the rows they have now: what the table holds from
+    such a revised day is withdrawn and found anew from the whole feed. Every attempt writes folders of its own, so a run that
     stopped midway hinders no other, and nothing already written is changed or removed.
     """
     log_path = f"{root}/_progress"
@@ -151,12 +167,21 @@ def upsert_prices(spark: SparkSession, data_dir: str, root: str, rows_per_commit
         quarantine_path = f"{root}/quarantine/version={version}"
         panel.quarantine_rows(part).write.mode("errorifexists").parquet(quarantine_path)
         incoming = upsert.batch_rows(part)
-        months = [r.m for r in incoming.select(F.trunc("ds", "month").alias("m")).distinct().collect()]
+        revised = [day.batch for day in days if day.revised]
+        touched = incoming.select("ds")
+        if revised:
+            withdrawn = read_standing_table(spark, root).filter(_published_on(revised)).select("node_id", "ds")
+            touched = touched.union(withdrawn.select("ds"))
+            every_row = upsert.batch_rows(panel.parse_price_rows(raw))
+            incoming = incoming.union(every_row.join(withdrawn, ["node_id", "ds"], "left_semi").select(incoming.columns))
+        months = [r.m for r in touched.select(F.trunc("ds", "month").alias("m")).distinct().collect()]
         stored = read_standing_table(spark, root, months).drop("month", "version")
+        if revised:
+            stored = stored.filter(~_published_on(revised))
         version_path = f"{root}/versions/version={version}"
         stores.write_standing_months(upsert.merge(stored, incoming), version_path)
         now = dt.datetime.now()
-        records = [(day.batch, day.n_rows, version, version_path, quarantine_path, now) for day in days]
+        records = [(day.batch, day.n_rows, day.checksum, months, version, version_path, quarantine_path, now) for day in days]
         spark.createDataFrame(records, PROGRESS).coalesce(1).write.mode("append").json(log_path)
     return read_standing_table(spark, root).select(*upsert.STANDING)
 

@@ -89,6 +89,23 @@ def test_upsert_merges_batches_that_arrive_in_a_committed_year(spark):
     assert spark.read.json(f"{root}/_progress").select("version").distinct().count() == versions == 4
 
 
+def test_upsert_follows_a_day_republished_with_as_many_rows(spark):
+    root = new_run_dir(spark, "standing-test")
+
+    def published(*rows):
+        folder = new_run_dir(spark, "feed")
+        feed(spark, rows).write.parquet(tables.table_path(folder, "price_daily"))
+        return standing(spark, folder, root)
+
+    early = ("2025-01-01", 1.0, "2025-01-02 00:00")
+    assert published(early, ("2025-01-01", 9.0, "2025-01-03 00:00")) == {("2025-01-01", 9.0, 1)}
+    # The later price is corrected downwards, then turns out to be another month's, then comes back.
+    assert published(early, ("2025-01-01", 4.0, "2025-01-03 00:00")) == {("2025-01-01", 4.0, 1)}
+    moved = {("2025-01-01", 1.0, 0), ("2025-03-01", 4.0, 0)}
+    assert published(early, ("2025-03-01", 4.0, "2025-01-03 00:00")) == moved
+    assert published(early, ("2025-01-01", 9.0, "2025-01-03 00:00")) == {("2025-01-01", 9.0, 1)}
+
+
 def test_upsert_restarts_after_a_stop_in_mid_write(spark, monkeypatch):
     folder, root = new_run_dir(spark, "feed"), new_run_dir(spark, "standing-test")
     rows = [("2024-05-01", 1.0, "2024-05-02 00:00"), ("2025-01-02", 2.0, "2025-01-03 00:00")]
