@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import (
+    centroids,
+    collocations,
     language_id,
     minhash,
     packing,
     piece_sampling,
     quality_rules,
+    repeated_passages,
     token_store,
     toxicity,
     url_filter,
@@ -102,3 +105,19 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         F.xxhash64("piece_ids").alias("ids_hash"),
         F.crc32(F.col("decoded").cast("binary")).alias("text_crc32"),
     )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster, its distance from the centroid and how tight the clusters are."""
+    return centroids.clustered(_table(spark, data_dir, "embeddings"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest collocations of two and three words."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def novel_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that occur elsewhere too, as sizes and a digest."""
+    kept = repeated_passages.without_repeated_passages(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
