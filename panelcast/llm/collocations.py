@@ -31,6 +31,8 @@ from panelcast.llm.tables import stored
 ENDS = b",;:!?\n\x0b\x0c\r"
 PIECES = bytes.maketrans(ENDS + b"\t", b"." * len(ENDS) + b" ")
 FILTER_BITS = 1 << 27
+# 64-bit slots that leave Spark together.
+PAGE = 1 << 14
 PROBES = 3
 COUNTED = "lang string, size int, phrase string, n long"
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -73,11 +75,18 @@ def widened(bits: np.ndarray | None, phrases: DataFrame) -> np.ndarray:
                 at = np.concatenate(_places(joined_hash([word_hashes(column, lang) for column in words])))
                 yield pd.DataFrame({"slot": (at >> np.uint64(6)).astype(np.int64), "bit": (at & np.uint64(63)).astype(np.int32)})
 
+    def page(pdf: pd.DataFrame) -> pd.DataFrame:
+        held = np.zeros(PAGE, np.int64)
+        held[pdf["slot"] % PAGE] = pdf["bits"]
+        return pd.DataFrame({"page": pdf["page"].iloc[:1], "held": held.tobytes()})
+
     found = phrases.select("lang", "size", "phrase").mapInPandas(place, "slot long, bit int")
-    slots = found.groupBy("slot").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
-    out = np.zeros(FILTER_BITS // 64, np.int64) if bits is None else bits.view(np.int64).copy()
-    out[slots["slot"].to_numpy()] |= slots["bits"].to_numpy()
-    return out.view(np.uint8)
+    slots = found.groupBy("slot").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    pages = slots.withColumn("page", (F.col("slot") / PAGE).cast("int")).groupBy("page").applyInPandas(page, "page int, held binary")
+    out = np.zeros((FILTER_BITS // 64 // PAGE, PAGE), np.int64) if bits is None else bits.view(np.int64).reshape(-1, PAGE).copy()
+    for row in pages.toLocalIterator():
+        out[row["page"]] |= np.frombuffer(row["held"], np.int64)
+    return out.ravel().view(np.uint8)
 
 
 def _phrase_column(words: pa.Array, ids: list[np.ndarray]) -> pa.Array:
