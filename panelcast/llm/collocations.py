@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.joins import bounded_broadcast
-from panelcast.llm.encoding import Numbering, slices
+from panelcast.llm.encoding import Numbering
 from panelcast.llm.tables import stored
 
 # Characters that end a piece become full stops, and tabs spaces.
@@ -34,6 +34,8 @@ FILTER_BITS = 1 << 27
 # 64-bit slots that leave Spark together.
 PAGE = 1 << 14
 PROBES = 3
+# About how many bytes of text are counted at once.
+SLICE = 4_000_000
 COUNTED = "lang string, size int, phrase string, n long"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -94,7 +96,7 @@ def _phrase_column(words: pa.Array, ids: list[np.ndarray]) -> pa.Array:
     return pc.binary_join_element_wise(*taken, " ") if len(taken) > 1 else taken[0]
 
 
-def _phrases_of(texts: list[str], lang: str, longest: int, known: np.ndarray | None, before: np.ndarray | None):
+def _phrases_of(texts: list[bytes], lang: str, longest: int, known: np.ndarray | None, before: np.ndarray | None):
     """(size, phrases, counts) found in ``texts``: with all parts in ``known`` and not all in ``before``.
 
     Without ``known`` every phrase is counted. Where nothing was counted before, single words are too,
@@ -104,7 +106,7 @@ def _phrases_of(texts: list[str], lang: str, longest: int, known: np.ndarray | N
     numbers[b"."]
     stream: list[int] = []
     for text in texts:
-        stream += map(numbers.__getitem__, text.encode().lower().translate(PIECES).replace(b".", b" . ").split())
+        stream += map(numbers.__getitem__, text.lower().translate(PIECES).replace(b".", b" . ").split())
         stream.append(0)
     at = np.array(stream, np.int64)
     names = list(numbers)
@@ -147,10 +149,13 @@ def _counted(docs: DataFrame, longest: int, least: int, known: np.ndarray | None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pdf = batch.to_pandas()
-            for lang, part in pdf.groupby("lang"):
-                for low, high in slices(part["text"], 8_000_000):
-                    for size, phrases, n in _phrases_of(part["text"].iloc[low:high].tolist(), lang, longest, *filters.value):
+            langs, sizes = batch["lang"].to_numpy(zero_copy_only=False), pc.binary_length(batch["text"]).to_numpy()
+            for lang in sorted(set(langs)):
+                own = np.flatnonzero(langs == lang)
+                for part in np.split(own, np.flatnonzero(np.diff(np.cumsum(sizes[own]) // SLICE)) + 1):
+                    # Only this part's texts become Python objects.
+                    texts = batch["text"].take(pa.array(part)).to_pylist()
+                    for size, phrases, n in _phrases_of(texts, lang, longest, *filters.value):
                         yield pa.RecordBatch.from_arrays([
                             pa.array([lang] * len(n), pa.string()), pa.array(np.full(len(n), size, np.int32)),
                             phrases, pa.array(n.astype(np.int64)),
@@ -166,7 +171,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, share:
     The phrase of no words has the language's number of words. ``share`` of the texts are the sample;
     what occurs there twice, or as often as ``least`` promises if that is more, is proposed.
     """
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").filter("text is not null")
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary")).filter("text is not null")
     sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000)) < share * 1_000)
     shorter = f"size between 1 and {longest - 1}"
     proposed = stored(_counted(sample, longest - 1, max(2, int(share * least))).filter(shorter), "proposed-phrases")
