@@ -3,7 +3,8 @@
 A BPE tokenizer first cuts a text into words, digits and punctuation, and merges only inside
 these. Text repeats its words, so a worker keeps the ids of those it has seen and looks most
 of a text up; the tokenizer's model encodes the rest. Texts with characters outside ASCII and
-the Latin-1 letters go through the whole tokenizer, space-separated piece by piece.
+the Latin-1 letters go through the whole tokenizer, space-separated piece by piece, and texts that
+hold one of its added tokens (such as an end mark) go through it whole.
 """
 
 from __future__ import annotations
@@ -49,9 +50,10 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str, keeps_space: bool, remembered: int = 400_000):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._model = self._tokenizer.model
+        added = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile("|".join(added) or r"(?!)")
         self._keeps_space = keeps_space
         self._remembered = remembered
         # Byte-level models read each byte as a printable character.
@@ -88,6 +90,8 @@ class WordEncoder:
 
     def _units(self, text: str) -> list:
         """Parts of ``text`` whose ids do not depend on each other; tuples are not yet split into words."""
+        if self._added.search(text):
+            return [(text,)]
         if PLAIN.fullmatch(text):
             return SPACED_WORDS.findall(text) if self._keeps_space else BARE_WORDS.findall(text.lower())
         if not self._keeps_space:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.encoding import slices
 
-LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 UNKNOWN = "und"
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -88,7 +87,7 @@ class LanguageFilter:
         best = np.where(shares.max(axis=1) > 0, shares.argmax(axis=1), self.fallback)
         top = np.sort(np.column_stack([shares, np.zeros(len(texts))]), axis=1)[:, -2:]
         score = np.divide(top[:, 1], top.sum(axis=1), out=np.zeros(len(texts)), where=top[:, 1] > 0)
-        named = [self.languages[i] if LETTER.search(text) else UNKNOWN for i, text in zip(best, texts)]
+        named = [self.languages[i] if any(map(str.isalpha, text)) else UNKNOWN for i, text in zip(best, texts)]
         return named, np.where([n == UNKNOWN for n in named], 0.0, score)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.joins import bounded_broadcast
 from panelcast.llm.tables import stored
 
 SPACE = r"[ \t-\r]+"
@@ -105,3 +106,13 @@ def judged(docs: DataFrame, text_col: str = "text", host_col: str = "source", ke
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("host_failed", F.lit(False)))
         .drop("_host", "host_failed")
     )
+
+
+def passing(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` that :func:`judged` keeps, with the measures.
+
+    Texts stay where they are: failing hosts are broadcast where they are few enough.
+    """
+    rows = stored(measured(docs, text_col), "quality")
+    failing = stored(host_verdicts(rows, host_col).filter("host_failed").select(F.col("_host").alias(host_col)), "failing-hosts")
+    return rows.filter(~F.col("base_failed")).join(bounded_broadcast(failing), host_col, "left_anti")

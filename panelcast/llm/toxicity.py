@@ -9,6 +9,7 @@ calibrated on labelled texts that trained neither dictionary.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -158,23 +159,37 @@ def fit(
     return best
 
 
-def train(docs: DataFrame, labels: DataFrame, most_each: int = 3_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, most_each: int = 3_000, most_chars: int = 10_000_000) -> ToxicityModel:
     """Fit on ``docs`` (doc_id, text) whose ``labels`` row (doc_id, toxic) says 0 or 1.
 
-    About ``most_each`` toxic texts and twice as many ordinary ones are used, picked by a hash
-    of their id; that bound keeps the sample small enough for the driver at any corpus size.
+    About ``most_each`` toxic texts and twice as many ordinary ones are used, picked by a hash of their
+    id, and fewer where that many would hold more than about ``most_chars`` and twice as many characters.
+    Texts are used whole, and copies once. That bound lets one task fit the model at any corpus size;
+    the driver gets the model alone.
     """
-    known = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
+    known = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
     sizes = {row[0]: row[1] for row in known.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, min(1.0, most_each / max(1, sizes.get(1, 0)))).otherwise(
-        min(1.0, 2 * most_each / max(1, sizes.get(0, 0)))
-    )
-    picked = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).distinct()
+    length = docs.agg(F.avg(F.length("text"))).first()[0] or 1
+
+    def share(toxic: int) -> float:
+        wanted = (2 - toxic) * min(most_each, most_chars / max(1, length))
+        return min(1.0, wanted / max(1, sizes.get(toxic, 0)))
+
+    limit = F.when(F.col("toxic") == 1, share(1)).otherwise(share(0)) * 1_000_000
+    picked = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit)
     rows = (
         docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(picked), "doc_id")
-        .orderBy(F.xxhash64("text")).select("text", "toxic").toPandas()
+        .groupBy("text").agg(F.max("toxic").alias("toxic"))
     )
-    return fit(rows["text"].tolist(), rows["toxic"].to_numpy())
+
+    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = pd.concat([pd.DataFrame({"text": [], "toxic": []}), *batches])
+        yield pd.DataFrame({"model": [pickle.dumps(fit(sample["text"].tolist(), sample["toxic"].to_numpy()))]})
+
+    together = rows.repartition(1).sortWithinPartitions(F.xxhash64("text"))
+    # Without rows Spark may run no task.
+    found = together.mapInPandas(fitted, "model binary").first()
+    return pickle.loads(found["model"]) if found else fit([], np.empty(0))
 
 
 def scored(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep_text: bool = False) -> DataFrame:

@@ -19,7 +19,6 @@ def test_words_give_the_whole_texts_ids(name, keeps_space):
     with open(tokenizer_file(name), encoding="utf-8") as file:
         vocabulary = file.read()
     whole = Tokenizer.from_str(vocabulary)
-    whole.encode_special_tokens = True
     expected = [whole.encode(text, add_special_tokens=False).ids for text in TEXTS]
     encoder = WordEncoder(vocabulary, keeps_space, remembered=5)
     for _ in range(2):
@@ -44,7 +43,6 @@ def test_token_files_keep_every_document_in_order(spark):
     docs = odd_documents(spark)
     got = token_store.token_file_documents(docs, tokenizer_file("byte_bpe_50k.json")).toPandas().sort_values("start")
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
 
     def entry(row):
         ids = np.array([*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 0], "<u4")
