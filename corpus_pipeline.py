@@ -9,6 +9,8 @@ failure costs one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.joins import bounded_broadcast
@@ -16,16 +18,24 @@ from panelcast.llm import minhash, packing, quality_rules, toxicity
 from panelcast.llm.tables import stored, tokenizer_file
 
 
+def _judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``judge`` keeps of ``docs``, with the columns of ``docs``.
+
+    While it works, columns that it does not read have names that clash with none of its own.
+    """
+    names = [name if name in ("doc_id", "text", "source") else f"_carried_{i}" for i, name in enumerate(docs.columns)]
+    return judge(docs.toDF(*names)).select(names).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text does not score as toxic, by a model learnt from the labelled ones."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    scored = toxicity.scored(docs, toxicity.train(docs, labels), keep_text=True)
-    return scored.filter("toxicity < 0.5").select(docs.columns)
+    model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return _judged(docs, lambda rows: toxicity.scored(rows, model, keep_text=True).filter("toxicity < 0.5"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules and whose source does."""
-    return quality_rules.judged(docs, keep_text=True).filter("kept").select(docs.columns)
+    return _judged(docs, quality_rules.passing)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
