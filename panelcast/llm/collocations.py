@@ -128,9 +128,9 @@ def _phrases_of(texts: list[bytes], lang: str, longest: int, known: np.ndarray |
         start = start[parts[start] & parts[start + 1]]
         wanted = start[~(old[start] & old[start + 1])]
         columns = [at[wanted + i] for i in range(size)]
-        key = columns[0]
-        for column in columns[1:]:
-            # Pairs are renumbered, so that longer phrases fit a key too.
+        key = columns[0] * len(names) + columns[1]
+        for column in columns[2:]:
+            # Shorter phrases are renumbered, so that longer ones fit a key too.
             key = np.unique(key, return_inverse=True)[1] * len(names) + column
         _, first, count = np.unique(key, return_index=True, return_counts=True)
         if len(first):
