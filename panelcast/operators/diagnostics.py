@@ -82,3 +82,21 @@ def overlay(
     )
     both = actual.unionByName(daily).unionByName(monthly).filter(F.col("value").isNotNull())
     return both.withColumn("first_ds", F.min("ds").over(Window.partitionBy("node_id", "series")))
+
+
+def low_periods(forecasts: DataFrame, quantile: float = 0.25) -> DataFrame:
+    """Maximal runs of days whose forecast lies strictly below the node's own ``quantile``.
+
+    ``forecasts`` has node_id, ds, issued_on, model and a yhat that is not null; the latest issue of a day
+    counts. ``end_ds`` is the day after a run, and ``saving`` how far its mean lies below the node's.
+    """
+    latest = forecasts.groupBy("node_id", "ds").agg(F.max_by(F.struct("model", "yhat"), "issued_on").alias("f"))
+    days = latest.select("node_id", "ds", "f.*")
+    levels = days.groupBy("node_id").agg(F.percentile("yhat", quantile).alias("_low"), F.avg("yhat").alias("_mean"))
+    low = days.join(levels, "node_id").filter("yhat < _low")
+    # Days in a row stay the same distance from their number.
+    run = F.date_sub("ds", F.row_number().over(Window.partitionBy("node_id").orderBy("ds")))
+    return low.withColumn("_run", run).groupBy("node_id", "_run").agg(
+        F.min("ds").alias("start_ds"), F.date_add(F.max("ds"), 1).alias("end_ds"), F.count("ds").cast("int").alias("n_days"),
+        F.first("model").alias("model"), F.avg("yhat").alias("yhat"), (F.first("_mean") - F.avg("yhat")).alias("saving"),
+    ).drop("_run")

@@ -250,3 +250,31 @@ SELECT agg.node_id, CAST(agg.lag AS INTEGER) AS lag,
   CASE WHEN ss.ss <> 0 AND agg.n_pairs > 0 THEN agg.p / ss.ss END AS acf, agg.n_pairs
 FROM agg JOIN ss USING (node_id)"""
 )
+
+
+MEMORY_LAGS = (1, 3, 6, 12)
+
+
+def monthly_memory_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-memory monthly features: lags up to a year, trailing quarterly and yearly means, holidays, date parts."""
+    study = Study(spark, data_dir)
+    feats = study.monthly_spine.select(
+        "node_id", "ds", "y", *[lag("y_filled", L) for L in MEMORY_LAGS],
+        rolling_mean("y_filled", 3, 1), rolling_mean("y_filled", 12, 1),
+    )
+    counted = calendars.holiday_count(feats, study.node_calendars, study.holidays)
+    return counted.select("*", *calendar_columns(F.col("ds"))[1:3])
+
+
+MONTHLY_MEMORY_SQL = with_panel(
+    """, hc AS (SELECT calendar_code, date_trunc('month', holiday_date) AS ds, count(*) AS n FROM hol GROUP BY 1, 2)
+SELECT s.node_id, s.ds, s.y, """
+    + ", ".join(f"lag(s.y_filled, {L}) OVER (PARTITION BY s.node_id ORDER BY s.ds) AS lag_{L}" for L in MEMORY_LAGS)
+    + """, CASE WHEN count(*) OVER w3 = 3 THEN avg(s.y_filled) OVER w3 END AS rolling_mean_3_lag1,
+  CASE WHEN count(*) OVER w12 = 12 THEN avg(s.y_filled) OVER w12 END AS rolling_mean_12_lag1,
+  CAST(coalesce(hc.n, 0) AS INTEGER) AS count_holiday, CAST(month(s.ds) AS INTEGER) AS month,
+  CAST(quarter(s.ds) AS INTEGER) AS quarter
+FROM mspine s LEFT JOIN node_cal c ON c.node_id = s.node_id LEFT JOIN hc ON hc.calendar_code = c.calendar_code AND hc.ds = s.ds
+WINDOW w3 AS (PARTITION BY s.node_id ORDER BY s.ds ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
+  w12 AS (PARTITION BY s.node_id ORDER BY s.ds ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)"""
+)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from panelcast.plans.oracle_sql import with_panel
 from panelcast.plans.study import Study
+from panelcast.plans.submitted_jobs import Submissions, submitted_sql
 from panelcast.runs import new_run_dir
+from panelcast.streaming import monitor
 from panelcast.streaming.hourly import daily_from_hourly
 
 
@@ -51,3 +53,23 @@ HOURLY_VS_DAILY_CHECK_SQL = with_panel(
     + """SELECT h.node_id, h.ds, h.y AS hourly_y, p.y AS daily_y, h.y - p.y AS diff, h.n_hours = 24 AS complete
 FROM hourly h JOIN panel p USING (node_id, ds) WHERE h.y IS NOT NULL AND p.y IS NOT NULL"""
 )
+
+
+def live_forecast_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily model's error to date per node, kept current while hourly prices stream in."""
+    run_dir = new_run_dir(spark, "forecast_monitor")
+    forecasts = f"{run_dir}/in_force"
+    monitor.in_force(Submissions(spark, data_dir).submitted).write.parquet(forecasts)
+    monitor.start_monitor(spark, hourly_source(data_dir), forecasts, run_dir).awaitTermination()
+    return monitor.read_monitor(spark, run_dir)
+
+
+LIVE_FORECAST_MONITOR_SQL = submitted_sql(
+    "," + _HOURLY_CTES
+    + """, force AS (SELECT node_id, model, ds, issued_on, yhat FROM imp WHERE frequency = 'D' AND issued_on < ds
+  QUALIFY row_number() OVER (PARTITION BY node_id, model, ds ORDER BY issued_on DESC) = 1),
+pairs AS (SELECT f.*, h.y, abs(f.yhat - h.y) AS abs_error FROM force f JOIN hourly h USING (node_id, ds)
+  WHERE h.y IS NOT NULL AND f.yhat IS NOT NULL)
+SELECT *, CASE WHEN sum(abs(y)) OVER w > 0 THEN sum(abs_error) OVER w / sum(abs(y)) OVER w END AS wape_to_date FROM pairs
+WINDOW w AS (PARTITION BY node_id, model ORDER BY ds)"""
+)

@@ -239,6 +239,14 @@ def export_winner_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.read_csv(spark, out, EXPORT_MONTHLY)
 
 
+def low_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days in 2026 that the best daily model puts below a node's lower quartile, with what they save."""
+    subs = Submissions(spark, data_dir)
+    fc = subs.submitted.filter("split = 'test' and year(ds) = 2026 and yhat is not null")
+    chosen = fc.join(F.broadcast(_daily_winner(subs)), ["model", "family", "frequency"], "left_semi")
+    return diagnostics.low_periods(chosen)
+
+
 # DuckDB restatements of the submitted-forecast jobs, built on the shared panel expressions.
 _SUBMITTED_CTES = """,
 sub AS (SELECT node_id, lower(trim(model)) AS model, trim(frequency) AS frequency, issued_on, target_date AS ds,
@@ -278,58 +286,59 @@ rstats AS (SELECT node_id, model, frequency, count(*) AS n, stddev_samp(residual
 """
 
 
-def _submitted(select: str) -> str:
+def submitted_sql(select: str) -> str:
+    """A full statement over the imported forecasts, their scores and the shared panel expressions."""
     return with_panel(_SUBMITTED_CTES + select)
 
 
-IMPORT_SUBMITTED_FORECASTS_SQL = _submitted(
+IMPORT_SUBMITTED_FORECASTS_SQL = submitted_sql(
     "SELECT node_id, family, model, frequency, split, issued_on, ds, yhat, y FROM imp"
 )
-COMPLETE_CASES_SQL = _submitted(
+COMPLETE_CASES_SQL = submitted_sql(
     """SELECT i.node_id, i.family, i.model, i.frequency, i.split, i.ds, i.yhat, i.y FROM imp i JOIN fsize f USING (family)
 WHERE i.y IS NOT NULL
 QUALIFY count(i.yhat) OVER (PARTITION BY i.node_id, i.ds, i.family, i.frequency, i.split) = f.n"""
 )
-FORECAST_TO_MONTHLY_SQL = _submitted("SELECT * FROM tomonth")
-SCORE_SUBMITTED_FORECASTS_SQL = _submitted(
+FORECAST_TO_MONTHLY_SQL = submitted_sql("SELECT * FROM tomonth")
+SCORE_SUBMITTED_FORECASTS_SQL = submitted_sql(
     "SELECT model, family, frequency, split, n_rows, mae, rmse, mape, wape FROM scores"
 )
-SCORE_PER_NODE_SQL = _submitted(
+SCORE_PER_NODE_SQL = submitted_sql(
     """SELECT node_id, model, family, frequency, split, count(e) AS n_rows, avg(e) AS mae, sqrt(avg(e * e)) AS rmse,
   avg(e / greatest(ay, 2.220446049250313e-16)) AS mape, CASE WHEN sum(ay) <> 0 THEN sum(e) / sum(ay) END AS wape
 FROM kept GROUP BY 1, 2, 3, 4, 5 HAVING count(e) > 0"""
 )
-LEADERBOARD_SQL = _submitted("SELECT * FROM board")
-FAMILY_LEADERBOARD_SQL = _submitted(
+LEADERBOARD_SQL = submitted_sql("SELECT * FROM board")
+FAMILY_LEADERBOARD_SQL = submitted_sql(
     """SELECT family, CAST(row_number() OVER (PARTITION BY family ORDER BY mape ASC NULLS LAST, model, frequency) AS INTEGER) AS rank,
   model, frequency, mae, rmse, mape, wape FROM scores WHERE split = 'val'"""
 )
-TOP_N_MODELS_SQL = _submitted("SELECT * FROM top3")
-TOP_N_PER_FAMILY_SQL = _submitted(
+TOP_N_MODELS_SQL = submitted_sql("SELECT * FROM top3")
+TOP_N_PER_FAMILY_SQL = submitted_sql(
     """, b AS (SELECT *, row_number() OVER (PARTITION BY family ORDER BY position) AS inf,
   count(*) OVER (PARTITION BY family) AS fr FROM board WHERE frequency IN ('D', 'MS'))
 SELECT CAST(row_number() OVER (ORDER BY position) - 1 AS INTEGER) AS rank, model, family, frequency, mae, rmse, mape, wape
 FROM b WHERE inf <= least(2, (SELECT min(fr) FROM b))"""
 )
-WINNER_FORECASTS_SQL = _submitted(
+WINNER_FORECASTS_SQL = submitted_sql(
     """SELECT t.rank, t.model, t.family, t.frequency, i.node_id, i.split, i.ds, i.yhat, i.y, t.mae, t.rmse, t.mape, t.wape
 FROM top3 t JOIN imp i ON i.model = t.model AND i.frequency = t.frequency AND i.family = t.family"""
 )
-RESIDUALS_SQL = _submitted("SELECT * FROM res")
-RESIDUAL_STATS_SQL = _submitted("SELECT * FROM rstats")
-PREDICTION_INTERVAL_SQL = _submitted(
+RESIDUALS_SQL = submitted_sql("SELECT * FROM res")
+RESIDUAL_STATS_SQL = submitted_sql("SELECT * FROM rstats")
+PREDICTION_INTERVAL_SQL = submitted_sql(
     """, b AS (SELECT i.node_id, i.model, i.frequency, i.split, i.ds, i.yhat,
   CASE WHEN r.sd > 0 AND i.yhat IS NOT NULL THEN 1.959963984540054 * r.sd
     * pow(1 + greatest(0, i.ds - r.last_ds) / greatest(1.0, r.n / 4.0), 0.25) END AS margin
   FROM imp i LEFT JOIN rstats r USING (node_id, model, frequency))
 SELECT *, yhat - margin AS lo, yhat + margin AS hi FROM b"""
 )
-ACTUAL_VS_PREDICTED_SQL = _submitted(
+ACTUAL_VS_PREDICTED_SQL = submitted_sql(
     """SELECT r.node_id, r.ds, r.y, r.yhat, 0.9 * min(least(r.y, r.yhat)) OVER (PARTITION BY r.node_id) AS lo_bound,
   1.05 * max(greatest(r.y, r.yhat)) OVER (PARTITION BY r.node_id) AS hi_bound
 FROM res r JOIN top3 t ON t.model = r.model AND t.frequency = r.frequency WHERE t.rank = 0"""
 )
-FORECAST_OVERLAY_SQL = _submitted(
+FORECAST_OVERLAY_SQL = submitted_sql(
     """, s AS (
   SELECT node_id, 'actual' AS series, ds, y AS value FROM monthly
     WHERE ds >= DATE '2025-01-01' AND ds < DATE '2026-01-01' AND y IS NOT NULL
@@ -341,13 +350,23 @@ FORECAST_OVERLAY_SQL = _submitted(
     WHERE i.frequency = 'MS' AND i.split = 'val' AND i.ds >= DATE '2025-01-01' AND i.ds < DATE '2026-01-01')
 SELECT node_id, series, ds, value, min(ds) OVER (PARTITION BY node_id, series) AS first_ds FROM s WHERE value IS NOT NULL"""
 )
-EXPORT_WINNER_PERIOD_SQL = _submitted(
+EXPORT_WINNER_PERIOD_SQL = submitted_sql(
     """SELECT i.node_id, i.ds, i.model, i.yhat FROM imp i JOIN top3 t ON t.model = i.model AND t.frequency = i.frequency
 WHERE t.rank = 0 AND i.split = 'test' AND i.ds BETWEEN DATE '2026-01-01' AND DATE '2026-01-31'"""
 )
-EXPORT_WINNER_MONTHLY_SQL = _submitted(
+EXPORT_WINNER_MONTHLY_SQL = submitted_sql(
     """SELECT i.node_id, CAST(date_trunc('month', i.ds) AS DATE) AS ds, i.model, avg(i.yhat) AS yhat,
   CAST(count(i.yhat) AS INTEGER) AS n_days
 FROM imp i JOIN top3 t ON t.model = i.model AND t.frequency = i.frequency
 WHERE t.rank = 0 AND i.split = 'test' AND year(i.ds) = 2026 GROUP BY 1, 2, 3"""
 )
+LOW_PRICE_PERIODS_SQL = submitted_sql(
+    """, fc AS (SELECT i.node_id, i.ds, i.model, i.yhat FROM imp i JOIN top3 t ON t.model = i.model AND t.frequency = i.frequency
+  WHERE t.rank = 0 AND i.split = 'test' AND year(i.ds) = 2026 AND i.yhat IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY i.node_id, i.ds ORDER BY i.issued_on DESC) = 1),
+q AS (SELECT node_id, quantile_cont(yhat, 0.25) AS lo, avg(yhat) AS mean FROM fc GROUP BY 1),
+low AS (SELECT fc.*, mean, ds - CAST(row_number() OVER (PARTITION BY node_id ORDER BY ds) AS INTEGER) AS run
+  FROM fc JOIN q USING (node_id) WHERE yhat < lo)
+SELECT node_id, min(ds) AS start_ds, max(ds) + 1 AS end_ds, CAST(count(*) AS INTEGER) AS n_days, any_value(model) AS model,
+  avg(yhat) AS yhat, any_value(mean) - avg(yhat) AS saving FROM low GROUP BY node_id, run"""
+)

@@ -52,3 +52,19 @@ def test_result_independent_of_batches_and_restart(spark, odd_dir):
     q = start_hourly_stream(spark, f"{folder}/piece=*", f"{run}/msgs", f"{run}/out", f"{run}/cp", max_files_per_trigger=1)
     q.awaitTermination()
     assert_same(read_days(spark, f"{run}/out"), expected, ["node_id", "ds"])
+
+
+def test_monitor_matches_sql_in_any_order_and_after_a_restart(spark, odd_dir):
+    key = ["node_id", "model", "ds"]
+    expected = duck(odd_dir, S.LIVE_FORECAST_MONITOR_SQL)
+    assert len(expected)
+    folder, run = _cut_feed(spark, odd_dir, 4), new_run_dir(spark, "monitor-test")
+    S.monitor.in_force(S.Submissions(spark, odd_dir).submitted).write.parquet(f"{run}/in_force")
+    for _ in range(2):
+        query = S.monitor.start_monitor(spark, f"{folder}/piece=*", f"{run}/in_force", run, max_files_per_trigger=1)
+        query.awaitTermination()
+        assert_same(S.monitor.read_monitor(spark, run), expected, key)
+
+
+def test_monitor_job_matches_sql(spark, sf001):
+    assert_same(S.live_forecast_monitor(spark, sf001), duck(sf001, S.LIVE_FORECAST_MONITOR_SQL), ["node_id", "model", "ds"])
