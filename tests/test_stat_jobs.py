@@ -14,15 +14,64 @@ from panelcast.settings import Frequency
 
 def test_holt_recovers_a_line():
     y = 5.0 + 2.0 * np.arange(40)
-    sse, _, fc = smoothing.fit_form(y, 1, 3, "A", "N")
-    assert sse < 1e-9 and np.allclose(fc, 5.0 + 2.0 * np.arange(40, 43))
+    sse, _, fc = smoothing.fit_form([y], 1, 3, "A", "N")
+    assert sse[0] < 1e-9 and np.allclose(fc[0], 5.0 + 2.0 * np.arange(40, 43))
 
 
 def test_holt_winters_recovers_a_season():
     season = np.array([3.0, -1.0, 0.0, -2.0])
     y = 10.0 + np.tile(season, 10)
-    _, _, fc = smoothing.fit_form(y, 4, 8, "A", "A")
-    assert np.allclose(fc, 10.0 + np.tile(season, 2), atol=1e-6)
+    _, _, fc = smoothing.fit_form([y], 4, 8, "A", "A")
+    assert np.allclose(fc[0], 10.0 + np.tile(season, 2), atol=1e-6)
+
+
+def _step_by_step(y, m, weights, trend, season, error, h):
+    """One series under one set of weights, value by value: its criterion and forecasts."""
+    alpha, beta, gamma, phi = weights
+    slope = 0.0
+    if season == "N":
+        slope = y[1] - y[0] if trend != "N" else 0.0
+        level, cycle = y[0] - slope, [0.0] * m
+    else:
+        first, second = sum(y[:m]) / m, sum(y[m:2 * m]) / m
+        slope = (second - first) / m if trend != "N" else 0.0
+        level = first - slope * (m + 1) / 2
+        line = [level + slope * (i + 1) for i in range(m)]
+        cycle = [v - at if season == "A" else v / at for v, at in zip(y, line)]
+    squares = logs = 0.0
+    for t, v in enumerate(y):
+        base, s = level + phi * slope, cycle[t % m]
+        fitted = base * s if season == "M" else base + s
+        miss = v - fitted
+        squares += (miss / fitted if error == "M" else miss) ** 2
+        logs += 2 * np.log(abs(fitted)) if error == "M" else 0.0
+        move = miss / s if season == "M" else miss
+        cycle[t % m] = s + gamma * (miss / base if season == "M" else miss)
+        level, slope = base + alpha * move, phi * slope + beta * move
+    forecast, grown = [], 0.0
+    for step in range(1, h + 1):
+        grown += phi ** step
+        s = cycle[(len(y) + step - 1) % m]
+        at = level + grown * slope
+        forecast.append(at * s if season == "M" else at + s)
+    return len(y) * np.log(squares / len(y)) + logs, forecast
+
+
+@pytest.mark.parametrize("form", smoothing.FORMS)
+def test_series_fitted_together_equal_each_fitted_alone(form):
+    error, trend, season = form
+    # Made-up series of different lengths, one with values below zero and one too short for a season.
+    rng = np.random.default_rng(11)
+    series = [40 + 6 * np.sin(np.arange(n)) + rng.normal(0, 2, n) for n in (5, 31, 60, 24, 31)]
+    series[3] -= 45
+    crit, _, forecasts = smoothing.fit_form(series, 4, 6, trend, season, error)
+    grid = smoothing._grid(trend, season).T
+    for i, y in enumerate(series):
+        if (season != "N" and len(y) < 8) or ("M" in (error, season) and min(y) <= 0):
+            assert np.isnan(crit[i]) and np.isnan(forecasts[i]).all()
+            continue
+        best = min((_step_by_step(y, 4, weights, trend, season, error, 6) for weights in grid), key=lambda fit: fit[0])
+        assert np.isclose(crit[i], best[0]) and np.allclose(forecasts[i], best[1])
 
 
 def test_auto_picks_multiplicative_season_for_scaled_cycle(spark):
