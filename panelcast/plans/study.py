@@ -7,9 +7,11 @@ down from there. Nothing here collects data.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.operators import calendars, panel, spine
 from panelcast.runs import ensure_checkpoint_dir
@@ -47,6 +49,12 @@ class Study:
             built = built.checkpoint()
         return built
 
+    def until(self, cutoff: dt.date) -> Study:
+        """This study as if no day after ``cutoff`` had been priced, so that nothing later can shape a forecast."""
+        earlier = Study(self.spark, self.data_dir, self.calendar)
+        earlier.daily_panel = self.daily_panel.filter(F.col("ds") <= F.lit(cutoff))
+        return earlier
+
     @cached_property
     def monthly_panel(self) -> DataFrame:
         return panel.monthly_panel(self.daily_panel.select("node_id", "ds", "y"), self.calendar)

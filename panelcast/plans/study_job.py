@@ -21,12 +21,7 @@ def run_study(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     a stop a rerun recomputes only what was never committed.
     """
     study = Study(spark, data_dir, keep=True)
-    forecasts = family_jobs._union([
-        family_jobs.baseline_family(study),
-        family_jobs.stat_family(study),
-        family_jobs.ml_family(study),
-        family_jobs.dl_family(study),
-    ])
+    forecasts = family_jobs._union([family_jobs.family_forecasts(study, family) for family in family_jobs.FAMILIES])
     sizes = forecasts.groupBy("family").agg(F.countDistinct("model").alias("family_size"))
     scores = forecast_table.score(forecasts, sizes)
     stores.write_metrics(scores, f"{out_dir}/metrics")
