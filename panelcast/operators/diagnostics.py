@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,11 +31,11 @@ def residual_stats(res: DataFrame) -> DataFrame:
     )
 
 
-def prediction_band(forecasts: DataFrame, stats: DataFrame, z: float = Z_95) -> DataFrame:
+def prediction_band(forecasts: DataFrame, stats: DataFrame, z: float = Z_95, keep: Sequence[str] = ()) -> DataFrame:
     """Heuristic band ``z * sd * (1 + d / max(1, n/4))^0.25``, ``d`` days past the last matched date.
 
     Without a positive spread or a forecast the band is null. It carries no coverage
-    guarantee.
+    guarantee. Columns named in ``keep`` stay.
     """
     joined = forecasts.join(stats, ["node_id", "model", "frequency"], "left")
     d = F.greatest(F.lit(0), F.datediff("ds", "last_ds"))
@@ -46,6 +47,22 @@ def prediction_band(forecasts: DataFrame, stats: DataFrame, z: float = Z_95) ->
         margin.alias("margin"),
         (F.col("yhat") - margin).alias("lo"),
         (F.col("yhat") + margin).alias("hi"),
+        *keep,
+    )
+
+
+def band_coverage(res: DataFrame, start: dt.date) -> DataFrame:
+    """How often prices from ``start`` on lie in the bands that earlier residuals give, per model, frequency and month.
+
+    Rows of nodes and models without a band (no earlier residuals, or no spread among them) are not tested.
+    """
+    earlier = residual_stats(res.filter(F.col("ds") < F.lit(start)))
+    later = res.filter(F.col("ds") >= F.lit(start)).withColumn("split", F.lit("val"))
+    tested = prediction_band(later, earlier, keep=("y",)).filter("margin is not null")
+    inside = F.col("y").between(F.col("lo"), F.col("hi"))
+    return tested.groupBy("model", "frequency", F.trunc("ds", "month").alias("ds")).agg(
+        F.count("margin").alias("n_tested"), F.count_if(inside).alias("n_inside"),
+        F.avg(inside.cast("int")).alias("coverage"), F.avg(F.col("hi") - F.col("lo")).alias("mean_width"),
     )
 
 

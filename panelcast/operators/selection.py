@@ -72,6 +72,21 @@ def winner_forecasts(selected: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
+def node_champions(node_scores: DataFrame, leader: DataFrame) -> DataFrame:
+    """Each node's model of lowest validation WAPE, and what the overall leader (one row) scores there.
+
+    A null WAPE ranks last; ties go to the first family, model and frequency.
+    """
+    val = node_scores.filter("split = 'val'").join(
+        F.broadcast(leader.select("model", "family", "frequency", F.lit(True).alias("_leads"))),
+        ["model", "family", "frequency"], "left",
+    )
+    order = F.struct(F.col("wape").isNull(), "wape", "family", "model", "frequency")
+    return val.groupBy("node_id").agg(
+        F.min(order).alias("best"), F.max(F.when(F.col("_leads"), F.col("wape"))).alias("leader_wape")
+    ).select("node_id", "best.family", "best.model", "best.frequency", "best.wape", "leader_wape")
+
+
 def wide_table(forecasts: DataFrame, models: Sequence[str], key_family: str = "base") -> DataFrame:
     """One column per model, keyed by the node, split and date where a ``key_family`` model has a row.
 

@@ -239,6 +239,41 @@ def export_winner_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.read_csv(spark, out, EXPORT_MONTHLY)
 
 
+EXPORT_CHAMPION = T.StructType(
+    [
+        T.StructField("node_id", T.LongType()),
+        T.StructField("ds", T.DateType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("family", T.StringType()),
+        T.StructField("frequency", T.StringType()),
+        T.StructField("yhat", T.DoubleType()),
+        T.StructField("n_values", T.IntegerType()),
+        T.StructField("wape", T.DoubleType()),
+        T.StructField("leader_wape", T.DoubleType()),
+    ]
+)
+
+
+def node_champion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's own best model's forecasts of 2026 by month, beside what the overall leader scores there."""
+    subs = Submissions(spark, data_dir)
+    per_node = forecast_table.score(subs.imported, forecast_table.family_sizes(subs.catalog), per_node=True)
+    champions = selection.node_champions(per_node, subs.board.filter("position = 1"))
+    ahead = subs.submitted.filter("split = 'test' and year(ds) = 2026")
+    keys = ["node_id", "model", "family", "frequency"]
+    rows = ahead.join(champions, keys).groupBy(*keys, "wape", "leader_wape", F.trunc("ds", "month").alias("ds")).agg(
+        F.avg("yhat").alias("yhat"), F.count("yhat").cast("int").alias("n_values")
+    )
+    out = new_run_dir(spark, "export_champions")
+    stores.write_csv(rows.select(*EXPORT_CHAMPION.fieldNames()), out)
+    return stores.read_csv(spark, out, EXPORT_CHAMPION)
+
+
+def band_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often prices since July 2025 lie in the forecast bands that earlier months give."""
+    return diagnostics.band_coverage(diagnostics.residuals(Submissions(spark, data_dir).imported), dt.date(2025, 7, 1))
+
+
 def low_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days in 2026 that the best daily model puts below a node's lower quartile, with what they save."""
     subs = Submissions(spark, data_dir)
@@ -360,6 +395,26 @@ EXPORT_WINNER_MONTHLY_SQL = submitted_sql(
 FROM imp i JOIN top3 t ON t.model = i.model AND t.frequency = i.frequency
 WHERE t.rank = 0 AND i.split = 'test' AND year(i.ds) = 2026 GROUP BY 1, 2, 3"""
 )
+NODE_CHAMPION_SQL = submitted_sql(
+    """, per AS (SELECT node_id, model, family, frequency, CASE WHEN sum(ay) <> 0 THEN sum(e) / sum(ay) END AS wape
+  FROM kept WHERE split = 'val' GROUP BY 1, 2, 3, 4 HAVING count(e) > 0),
+champion AS (SELECT * FROM per QUALIFY row_number() OVER (PARTITION BY node_id
+  ORDER BY wape NULLS LAST, family, model, frequency) = 1),
+lead AS (SELECT per.node_id, per.wape FROM per JOIN board b USING (model, family, frequency) WHERE b.position = 1)
+SELECT i.node_id, CAST(date_trunc('month', i.ds) AS DATE) AS ds, i.model, i.family, i.frequency, avg(i.yhat) AS yhat,
+  CAST(count(i.yhat) AS INTEGER) AS n_values, any_value(c.wape) AS wape, any_value(l.wape) AS leader_wape
+FROM imp i JOIN champion c USING (node_id, model, family, frequency) LEFT JOIN lead l USING (node_id)
+WHERE i.split = 'test' AND year(i.ds) = 2026 GROUP BY 1, 2, 3, 4, 5"""
+)
+BAND_COVERAGE_SQL = submitted_sql(
+    """, s AS (SELECT node_id, model, frequency, count(*) AS n, stddev_samp(residual) AS sd, max(ds) AS last_ds
+  FROM res WHERE ds < DATE '2025-07-01' GROUP BY 1, 2, 3),
+t AS (SELECT r.*, 1.959963984540054 * s.sd * pow(1 + (r.ds - s.last_ds) / greatest(1.0, s.n / 4.0), 0.25) AS margin
+  FROM res r JOIN s USING (node_id, model, frequency) WHERE r.ds >= DATE '2025-07-01' AND s.sd > 0)
+SELECT model, frequency, CAST(date_trunc('month', ds) AS DATE) AS ds, count(*) AS n_tested,
+  count(*) FILTER (abs(y - yhat) <= margin) AS n_inside, n_inside / n_tested AS coverage, avg(2 * margin) AS mean_width
+FROM t GROUP BY 1, 2, 3"""
+)
 LOW_PRICE_PERIODS_SQL = submitted_sql(
     """, fc AS (SELECT i.node_id, i.ds, i.model, i.yhat FROM imp i JOIN top3 t ON t.model = i.model AND t.frequency = i.frequency
   WHERE t.rank = 0 AND i.split = 'test' AND year(i.ds) = 2026 AND i.yhat IS NOT NULL

@@ -30,6 +30,8 @@ CASES = {
     "forecast_overlay": (S.forecast_overlay, S.FORECAST_OVERLAY_SQL, ["node_id", "series", "ds"]),
     "export_winner_period": (S.export_winner_period, S.EXPORT_WINNER_PERIOD_SQL, ["node_id", "ds"]),
     "export_winner_monthly": (S.export_winner_monthly, S.EXPORT_WINNER_MONTHLY_SQL, ["node_id", "ds"]),
+    "node_champion_forecast": (S.node_champion_forecast, S.NODE_CHAMPION_SQL, ["node_id", "ds"]),
+    "band_coverage_check": (S.band_coverage_check, S.BAND_COVERAGE_SQL, ["model", "frequency", "ds"]),
 }
 
 
@@ -72,3 +74,25 @@ def test_interval_worked_example(spark):
     band = {r.ds: r.margin for r in diagnostics.prediction_band(fc, stats).collect()}
     assert band[dt.date(2024, 10, 1)] == pytest.approx(8.3154, abs=1e-4)
     assert band[dt.date(2024, 11, 1)] == pytest.approx(19.7775, abs=1e-4)
+
+
+def test_no_node_does_worse_with_its_champion_than_with_the_leader(spark, sf001):
+    rows = S.node_champion_forecast(spark, sf001)
+    assert rows.count() > 0 and rows.filter("wape > leader_wape").count() == 0
+
+
+def test_later_prices_shape_no_band(spark):
+    from panelcast.operators import diagnostics
+    import datetime as dt
+    # Made-up residuals of one node: 1 and 3 before July, then one price inside the band and one far outside.
+    days = [(dt.date(2025, 5, 1), 11.0, 10.0), (dt.date(2025, 6, 1), 13.0, 10.0), (dt.date(2025, 7, 1), 10.0, 10.0)]
+    width = []
+    for last in (500.0, 10.5):
+        rows = [(1, "m", "MS", d, yhat, y, yhat - y) for d, yhat, y in [*days, (dt.date(2025, 7, 2), 10.0, last)]]
+        res = spark.createDataFrame(
+            rows, "node_id long, model string, frequency string, ds date, yhat double, y double, residual double"
+        )
+        found = diagnostics.band_coverage(res, dt.date(2025, 7, 1)).first()
+        assert found.n_tested == 2 and found.n_inside == (1 if last == 500.0 else 2)
+        width.append(found.mean_width)
+    assert width[0] == width[1]
