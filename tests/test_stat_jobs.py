@@ -96,3 +96,15 @@ def test_short_series_give_null(spark):
 def test_jobs_cover_horizon(spark, sf001, job):
     pdf = job(spark, sf001).toPandas()
     assert (pdf.groupby("node_id").size() == 365).all()
+
+
+def test_error_types_share_one_pass():
+    # Made-up series: a positive one, one with a negative value and one too short for a season.
+    rng = np.random.default_rng(5)
+    series = [50 + rng.normal(0, 3, 60), rng.normal(0, 3, 40), np.array([4.0, 5.0])]
+    both = smoothing.fit_errors(series, 4, 6, "Ad", "A", ("A", "M"))
+    for error in ("A", "M"):
+        crit, k, forecasts = smoothing.fit_form(series, 4, 6, "Ad", "A", error)
+        assert both[error][1] == k
+        assert np.allclose(both[error][0], crit, equal_nan=True) and np.allclose(both[error][2], forecasts, equal_nan=True)
+    assert list(np.isnan(both["M"][0])) == [False, True, True]
